@@ -37,35 +37,29 @@ def _trimmed(c: str | Column) -> Column:
     return F.trim(_col(c))
 
 
-def _int_literal(t: Column) -> Column:
-    """Sign, a zero and the digits before the dot: '-1.9' -> '-01', '.5' -> '0'."""
-    return F.concat(
-        F.regexp_extract(t, r"^([+-]?)", 1),
-        F.lit("0"),
-        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1),
-    )
-
-
 def int_text_ok(c: str | Column) -> Column:
     """True when non-NULL text is accepted by the integer text rule (32-bit range included)."""
-    t = _trimmed(c)
-    return t.rlike(INT_TEXT_PATTERN) & _int_literal(t).try_cast("int").isNotNull()
+    return to_int(c).isNotNull()
 
 
 def to_int(c: str | Column) -> Column:
-    """Integer text rule as a 32-bit int column."""
+    """Integer text rule as a 32-bit int column.
+
+    One pattern check, then the text before the dot is cast; a bare sign or an
+    empty integer part ('.5', '-.5') means zero. Kept small so that wide
+    projections stay within the JIT compiler's method size limit.
+    """
     t = _trimmed(c)
-    # Plain digit strings (the common case) skip the extraction work.
-    return (
-        F.when(t.rlike(r"^[0-9]{1,9}$"), t.cast("int"))
-        .when(t.rlike(INT_TEXT_PATTERN), _int_literal(t).try_cast("int"))
+    integer_part = F.substring_index(t, ".", 1)
+    return F.when(
+        t.rlike(INT_TEXT_PATTERN),
+        F.coalesce(integer_part.try_cast("int"), F.when(integer_part.isin("", "+", "-"), F.lit(0))),
     )
 
 
 def int_text_fractional(c: str | Column) -> Column:
     """True when integer text is accepted but carries a non-zero fraction ('1.9')."""
-    t = _trimmed(c)
-    return int_text_ok(c) & t.rlike(r"[.][0-9]*[1-9]")
+    return int_text_ok(c) & F.trim(_col(c)).rlike(r"[.][0-9]*[1-9]")
 
 
 def float_text_ok(c: str | Column) -> Column:
