@@ -3,6 +3,8 @@
 from varzea.functions.codes import decode, override_by_text, remap_values
 from varzea.functions.names import fold_name
 from varzea.functions.numbers import (
+    exact_mean,
+    exact_sum,
     float_text_ok,
     int_text_fractional,
     int_text_ok,
@@ -11,6 +13,8 @@ from varzea.functions.numbers import (
 )
 
 __all__ = [
+    "exact_mean",
+    "exact_sum",
     "decode",
     "float_text_ok",
     "fold_name",

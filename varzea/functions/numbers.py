@@ -84,3 +84,30 @@ def to_float(c: str | Column, type_name: str = "float") -> Column:
         .when(low.isin(POSITIVE_INFINITY_SPELLINGS), F.lit(float("inf")).cast(type_name))
         .when(low.isin(NEGATIVE_INFINITY_SPELLINGS), F.lit(float("-inf")).cast(type_name))
     )
+
+
+def _exact_sum(x: Column, over=None) -> Column:
+    def agg(e: Column) -> Column:
+        return e.over(over) if over is not None else e
+
+    nonfinite = agg(F.max(F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), 1).otherwise(0)))
+    decimal_sum = agg(F.sum(x.try_cast("decimal(38,10)"))).cast("double")
+    return F.when(nonfinite == 1, agg(F.sum(x))).otherwise(decimal_sum)
+
+
+def exact_sum(c: str | Column, over=None) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Values are summed as decimals with 10 fractional digits and the total is
+    returned as a double, so the result is the same on every run and every
+    partitioning. NaN and infinities fall back to the floating-point sum.
+    ``over`` makes it a window aggregate.
+    """
+    return _exact_sum(_col(c).cast("double"), over)
+
+
+def exact_mean(c: str | Column, over=None) -> Column:
+    """:func:`exact_sum` divided by the count of non-NULL values (NULL when none)."""
+    x = _col(c)
+    n = F.count(x) if over is None else F.count(x).over(over)
+    return F.when(n > 0, exact_sum(x, over) / n)

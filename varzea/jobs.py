@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varzea.plans import cleaning, fact
+from varzea.plans import cleaning, fact, rounds
 from varzea.sources import read_raw_inputs
 
 
@@ -96,3 +96,100 @@ def fact_fanout_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the undeduplicated fact join would produce, per season."""
     raw, clubs, rosters = _clean_inputs(spark, data_dir)
     return fact.fanout_by_season(cleaning.clean_scouts(raw.scouts), clubs, rosters)
+
+
+# Round records and statistics
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rounds.round_records(clean_scouts(spark, data_dir))
+
+
+def player_round_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per player, season and round with numeric points."""
+    return _records(spark, data_dir)
+
+
+def round_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players and clubs active per season and round."""
+    return rounds.round_participation(_records(spark, data_dir))
+
+
+def price_change_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five largest price rises and falls per season and round."""
+    return rounds.price_change_leaders(_records(spark, data_dir))
+
+
+def points_per_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per unit of price for each player and season."""
+    return rounds.points_per_price(_records(spark, data_dir))
+
+
+def longest_scoring_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive scoring rounds per player and season."""
+    return rounds.longest_scoring_streak(_records(spark, data_dir))
+
+
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season totals of points and statistics."""
+    return rounds.player_season_totals(_records(spark, data_dir))
+
+
+def cumulative_points_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running point totals and means through each round."""
+    return rounds.cumulative_points_by_round(_records(spark, data_dir))
+
+
+def rolling_five_round_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean points over each player's last five played rounds."""
+    return rounds.rolling_five_round_average(_records(spark, data_dir))
+
+
+def points_rank_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players ranked by points within each season and round."""
+    return rounds.points_rank_per_round(_records(spark, data_dir))
+
+
+def top_scorers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten goal scorers per season, ties included."""
+    return rounds.top_scorers_per_season(rounds.player_season_totals(_records(spark, data_dir)))
+
+
+def player_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of round points per player and season."""
+    return rounds.player_consistency(_records(spark, data_dir))
+
+
+def season_over_season_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in season points against the previous season played."""
+    return rounds.season_over_season_change(rounds.player_season_totals(_records(spark, data_dir)))
+
+
+def first_last_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last round per player and season, with missed rounds."""
+    return rounds.first_last_round(_records(spark, data_dir))
+
+
+def club_round_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and goals of each club's players per season and round."""
+    return rounds.club_round_points(_records(spark, data_dir))
+
+
+def club_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players, rounds, points and goals per club and season, with the club name."""
+    return rounds.club_season_summary(_records(spark, data_dir), clean_clubs(spark, data_dir))
+
+
+def discipline_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fouls and cards per club and season."""
+    return rounds.discipline_by_club(_records(spark, data_dir))
+
+
+def goalkeeper_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goalkeeper clean sheets, saves and goals conceded per club and season."""
+    return rounds.goalkeeper_clean_sheets(_records(spark, data_dir), clean_rosters(spark, data_dir))
+
+
+def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of round points per season."""
+    return rounds.approx_points_quantiles(_records(spark, data_dir))
