@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varzea.plans import cleaning, fact, rounds
+from varzea.plans import cleaning, fact, quality, reports, rosters, rounds
+from varzea.sources.workspace import work_dir
 from varzea.sources import read_raw_inputs
 
 
@@ -193,3 +194,159 @@ def goalkeeper_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of round points per season."""
     return rounds.approx_points_quantiles(_records(spark, data_dir))
+
+
+def latest_scout_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean scouts keeping only the newest raw export of each player-round."""
+    return cleaning.latest_scout_versions(read_raw_inputs(spark, data_dir).scouts)
+
+
+# Roster history
+
+
+def position_club_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rostered players per season, club and position."""
+    return rosters.position_club_matrix(clean_rosters(spark, data_dir))
+
+
+def player_nickname_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nickname validity ranges per player."""
+    return rosters.player_nickname_history(clean_rosters(spark, data_dir))
+
+
+def player_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-season positions of players whose position changed."""
+    return rosters.player_position_history(clean_rosters(spark, data_dir))
+
+
+def player_club_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club changes between consecutive roster seasons."""
+    return rosters.player_club_moves(clean_rosters(spark, data_dir))
+
+
+def club_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players moving between each pair of clubs per season."""
+    return rosters.club_transfer_flows(rosters.player_club_moves(clean_rosters(spark, data_dir)))
+
+
+def roster_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players joining, leaving or staying between roster seasons."""
+    return rosters.roster_season_diff(clean_rosters(spark, data_dir))
+
+
+def players_all_roster_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players present in every roster season."""
+    return rosters.players_all_roster_seasons(clean_rosters(spark, data_dir))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nickname spellings of one player that fold to the same text."""
+    return rosters.name_variant_groups(clean_rosters(spark, data_dir))
+
+
+# Data quality
+
+
+def raw_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw input carries every header its cleaning job needs."""
+    return quality.raw_header_validation(spark, read_raw_inputs(spark, data_dir))
+
+
+def unexpected_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw columns neither kept nor explicitly dropped."""
+    return quality.unexpected_raw_columns(spark, read_raw_inputs(spark, data_dir))
+
+
+def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, NA markers, failures and fractions per raw numeric scout column."""
+    return quality.cast_failure_profile(read_raw_inputs(spark, data_dir).scouts)
+
+
+def position_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw position codes with their decoded labels and counts."""
+    raw = read_raw_inputs(spark, data_dir)
+    return quality.position_code_profile(raw.scouts, raw.rosters)
+
+
+def club_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club ids with more than one clean name."""
+    return quality.club_name_conflicts(clean_clubs(spark, data_dir))
+
+
+def unknown_club_scouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean scout rows lost at the club join, per club id."""
+    return quality.unknown_club_scouts(clean_scouts(spark, data_dir), clean_clubs(spark, data_dir))
+
+
+def unknown_player_scouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scout player-seasons of players absent from every roster."""
+    return quality.unknown_player_scouts(clean_scouts(spark, data_dir), clean_rosters(spark, data_dir))
+
+
+def rostered_without_scouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster player-seasons without scout rows in that season."""
+    return quality.rostered_without_scouts(clean_scouts(spark, data_dir), clean_rosters(spark, data_dir))
+
+
+def conflicting_scout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-rounds with conflicting clean versions."""
+    return quality.conflicting_scout_keys(clean_scouts(spark, data_dir))
+
+
+def scout_roster_position_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scout positions differing from same-season roster positions."""
+    return quality.scout_roster_position_mismatch(clean_scouts(spark, data_dir), clean_rosters(spark, data_dir))
+
+
+def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows in each raw input."""
+    return quality.duplicate_row_report(read_raw_inputs(spark, data_dir))
+
+
+def round_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record dates of each season's rounds."""
+    return quality.round_calendar(read_raw_inputs(spark, data_dir).scouts)
+
+
+def club_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match scores and predictions reported per club and round."""
+    return quality.club_match_scores(read_raw_inputs(spark, data_dir).scouts)
+
+
+def quarantine_scout_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write unusable raw scout rows, unchanged, to a quarantine table and report them.
+
+    The quarantine table (raw columns plus ``reasons``) is written as Parquet
+    to ``output_dir``, by default a new folder under the checkpoint root; the
+    accepted rows are what :func:`varzea.plans.quality.split_scouts` passes on.
+    """
+    _, quarantined = quality.split_scouts(read_raw_inputs(spark, data_dir).scouts)
+    target = output_dir or work_dir(spark, "quarantine")
+    quarantined.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("AtletaID", "Rodada", "ano", "reasons")
+
+
+# Run reports
+
+
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after deduplication for every table."""
+    return reports.row_count_audit(read_raw_inputs(spark, data_dir))
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable first rows of each clean table as text."""
+    raw, clubs, rosters_df = _clean_inputs(spark, data_dir)
+    return reports.table_preview(
+        {
+            "scouts": cleaning.clean_scouts(raw.scouts),
+            "clubs": clubs,
+            "rosters": rosters_df,
+            "fact": fact.build_fact(raw.scouts, clubs, rosters_df),
+        }
+    )
+
+
+def fact_row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows numbered without gaps in a stated total order."""
+    return reports.fact_row_ordinal(player_round_fact(spark, data_dir))

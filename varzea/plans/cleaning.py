@@ -129,3 +129,41 @@ def curated_clubs(clubs: DataFrame) -> DataFrame:
     from varzea.functions import remap_values
 
     return clubs.select("clube", remap_values("id_clube", schema.CURATED_CLUB_IDS).alias("id_clube")).distinct()
+
+
+def latest_scout_versions(raw: DataFrame) -> DataFrame:
+    """Clean form of the most recently exported raw rows of each player-round.
+
+    The export date is (ano, mes, dia) with NULL parts oldest; within one
+    player-round the season is fixed, so (mes, dia) decide. The newest date per
+    key comes from a partially aggregated group-by and is joined back, so a
+    player-round with very many raw rows is never gathered into one task.
+    Several rows remain when the newest date ties.
+    """
+    from varzea.operators import equi_join
+
+    require_headers(raw, schema.SCOUTS_TABLE, [*schema.SCOUT_REQUIRED, "mes", "dia"])
+    oldest = F.lit(-(2**40)).cast("long")
+    dated = raw.select(
+        *scout_columns(),
+        F.coalesce(to_int("mes").cast("long"), oldest).alias("__mes"),
+        F.coalesce(to_int("dia").cast("long"), oldest).alias("__dia"),
+    ).where(F.col("id_atleta").isNotNull() & F.col("ano").isNotNull() & F.col("rodada").isNotNull())
+    keys = ["id_atleta", "ano", "rodada"]
+    newest = dated.groupBy(*keys).agg(F.max(F.struct("__mes", "__dia")).alias("__newest")).select(
+        *keys, F.col("__newest.__mes").alias("__mes"), F.col("__newest.__dia").alias("__dia")
+    )
+    return equi_join(dated, newest, [*keys, "__mes", "__dia"], "left_semi").select(*schema.SCOUT_COLUMNS).distinct()
+
+
+LATEST_SCOUT_PER_ROUND_SQL = f"""
+WITH d AS (
+  SELECT {sqltext.clean_scout_select()},
+         coalesce(CAST({sqltext.int_rule('mes')} AS BIGINT), -1099511627776) AS m,
+         coalesce(CAST({sqltext.int_rule('dia')} AS BIGINT), -1099511627776) AS dd
+  FROM scouts_brutos),
+k AS (SELECT * FROM d WHERE id_atleta IS NOT NULL AND ano IS NOT NULL AND rodada IS NOT NULL)
+SELECT DISTINCT {', '.join(schema.SCOUT_COLUMNS)} FROM (
+  SELECT *, max({{'m': m, 'd': dd}}) OVER (PARTITION BY id_atleta, ano, rodada) AS newest FROM k)
+WHERE newest.m = m AND newest.d = dd
+"""
