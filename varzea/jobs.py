@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varzea.plans import cleaning, fact, quality, reports, rosters, rounds
+from varzea.plans import cleaning, exports, fact, graphs, maintenance, quality, reports, rosters, rounds, serving, sketches
 from varzea.sources.workspace import work_dir
 from varzea.sources import read_raw_inputs
 
@@ -350,3 +350,80 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_row_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows numbered without gaps in a stated total order."""
     return reports.fact_row_ordinal(player_round_fact(spark, data_dir))
+
+
+# Exports and stored tables
+
+
+def _output(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return output_dir or work_dir(spark, name)
+
+
+def export_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the fact as ';'-separated text with an ordinal and return it as read back."""
+    root = _output(spark, output_dir, "export-fact")
+    exports.export_table(player_round_fact(spark, data_dir), root)
+    return exports.read_export(spark, root, exports.schema.FACT_SCHEMA)
+
+
+def export_clubs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the clean clubs as ';'-separated text with an ordinal and return them as read back."""
+    root = _output(spark, output_dir, "export-clubs")
+    exports.export_table(clean_clubs(spark, data_dir), root)
+    return exports.read_export(spark, root, exports.schema.CLUB_SCHEMA)
+
+
+def export_rosters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the combined roster as ';'-separated text with an ordinal and return it as read back."""
+    root = _output(spark, output_dir, "export-rosters")
+    exports.export_table(clean_rosters(spark, data_dir), root)
+    return exports.read_export(spark, root, exports.schema.ROSTER_SCHEMA)
+
+
+def full_export_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the six raw inputs, then publish fact, clubs, rosters and the audit."""
+    return exports.full_export(spark, read_raw_inputs(spark, data_dir), _output(spark, output_dir, "full-export"))
+
+
+def fact_partitioned_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the fact partitioned by season and round; rows per written partition."""
+    return maintenance.partitioned_write(player_round_fact(spark, data_dir), _output(spark, output_dir, "fact-partitioned"))
+
+
+# Serving, graphs and sketches
+
+
+def player_career_lookup(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
+    """One player's season-correct fact rows (default: the player with the most clean scout rows).
+
+    The player filter is pushed below the joins and the deduplication, so only
+    that player's rows are shuffled.
+    """
+    if player_id is None:
+        player_id = serving.busiest_player(clean_scouts(spark, data_dir))
+    return serving.player_career(season_correct_fact(spark, data_dir), player_id)
+
+
+def stratified_fact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random one-percent sample of fact rows, drawn independently per row."""
+    return sketches.bernoulli_sample(player_round_fact(spark, data_dir))
+
+
+def approx_players_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct players per club and season."""
+    return sketches.approx_players_by_club(clean_scouts(spark, data_dir))
+
+
+def approx_frequent_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw player ids holding at least one percent of the scout rows."""
+    return sketches.frequent_ids(read_raw_inputs(spark, data_dir).scouts)
+
+
+def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player ids linked by equal folded nickname, club and season, transitively."""
+    return graphs.player_identity_clusters(clean_rosters(spark, data_dir))
+
+
+def club_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs ranked by a random-walk score on the transfer graph."""
+    return graphs.transfer_rank(club_transfer_flows(spark, data_dir))
