@@ -8,13 +8,14 @@ come back to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varzea.functions import fold_name
 from varzea.operators import materialize
 
 MAX_ROUNDS = 100
+CHECK_EVERY = 5
 
 
 def identity_links(rosters: DataFrame) -> DataFrame:
@@ -51,20 +52,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        nearest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            nearest.alias("n")
-            .join(nearest.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label"))
+        nearest = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        parents = nearest.select(F.col("node").alias("parent"), F.col("label").alias("grandparent"))
+        jumped = nearest.join(parents, F.col("label") == F.col("parent"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("grandparent"), F.col("label"))).alias("label")
         )
         updated = materialize(jumped)
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("o"), "node")
-            .where(F.col("u.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
+        previous = labels.select("node", F.col("label").alias("before"))
+        changed = updated.join(previous, "node").where(F.col("label") != F.col("before")).limit(1).count()
         labels = updated
         if changed == 0:
             break
@@ -99,25 +94,33 @@ def transfer_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e
     n = nodes.count()
     if n == 0:
         return nodes.select("id_clube", F.lit(0.0).alias("score"), F.lit(1).alias("rank"))
-    dangling = materialize(nodes.join(out.withColumnRenamed("src", "id_clube"), "id_clube", "left_anti"))
-    scores = materialize(nodes.select("id_clube", F.lit(1.0 / n).alias("score")))
-    for _ in range(max_rounds):
-        lost = scores.join(dangling, "id_clube").agg(F.sum("score")).first()[0] or 0.0
-        inflow = edges.join(scores.withColumnRenamed("id_clube", "src"), "src").groupBy(F.col("dst").alias("id_clube")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("inflow")
+    has_out = out.select(F.col("src").alias("id_clube"), F.lit(True).alias("has_out"))
+    scores = materialize(
+        nodes.join(has_out, "id_clube", "left").select(
+            "id_clube",
+            F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
+            F.lit(1.0 / n).alias("score"),
+            F.lit(1.0).alias("moved"),
+        )
+    )
+    everything = Window.partitionBy()
+    for step in range(1, max_rounds + 1):
+        # Score of clubs without outgoing moves, spread evenly over all clubs
+        # (a window over the N-row score table).
+        lost = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))).over(everything), F.lit(0.0))
+        inflow = edges.join(scores.select(F.col("id_clube").alias("src"), "score"), "src").groupBy(
+            F.col("dst").alias("id_clube")
+        ).agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+        new_score = (
+            F.lit((1.0 - damping) / n) + F.lit(damping / n) * F.col("lost") + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
         )
-        base = (1.0 - damping) / n + damping * lost / n
-        updated = materialize(
-            nodes.join(inflow, "id_clube", "left").select(
-                "id_clube", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
+        scores = materialize(
+            scores.withColumn("lost", lost).join(inflow, "id_clube", "left").select(
+                "id_clube", "has_out", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("moved")
             )
         )
-        delta = updated.alias("u").join(scores.alias("o"), "id_clube").agg(
-            F.max(F.abs(F.col("u.score") - F.col("o.score")))
-        ).first()[0]
-        scores = updated
-        if delta is not None and delta < tolerance:
+        if step % CHECK_EVERY == 0 and (scores.agg(F.max("moved")).first()[0] or 0.0) < tolerance:
             break
     from varzea.operators.ranking import rank_by_value
 
-    return rank_by_value(scores, [], "score", True).select("id_clube", "score", "rank")
+    return rank_by_value(scores.select("id_clube", "score"), [], "score", True).select("id_clube", "score", "rank")
