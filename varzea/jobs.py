@@ -399,9 +399,10 @@ def player_career_lookup(spark: SparkSession, data_dir: str, player_id: int | No
     The player filter is pushed below the joins and the deduplication, so only
     that player's rows are shuffled.
     """
+    raw, clubs, rosters_df = _clean_inputs(spark, data_dir)
     if player_id is None:
-        player_id = serving.busiest_player(clean_scouts(spark, data_dir))
-    return serving.player_career(season_correct_fact(spark, data_dir), player_id)
+        player_id = serving.busiest_player(cleaning.clean_scouts(raw.scouts))
+    return serving.player_career(raw.scouts, clubs, rosters_df, player_id)
 
 
 def stratified_fact_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def equi_join(
     *,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on equal, non-NULL ``on`` columns.
 
@@ -43,7 +44,7 @@ def equi_join(
         raise ValueError(f"unsupported join type {how!r}")
     if max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
         return left.join(F.broadcast(right), on, how)
-    return salted_join(left, right, on, how, rows_per_task=rows_per_task, max_hot_keys=max(max_broadcast_rows, 1))
+    return salted_join(left, right, on, how, rows_per_task=rows_per_task, max_hot_keys=max_hot_keys)
 
 
 def salted_join(

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varzea.plans.fact import SEASON_CORRECT_FACT_SQL
+from varzea.plans.fact import SEASON_CORRECT_FACT_SQL, build_season_correct_fact
 from varzea.plans.cleaning import CLEAN_SCOUTS_SQL
 
 
-def player_career(season_correct: DataFrame, player_id: int) -> DataFrame:
-    """The season-correct fact rows of one player; empty for an unknown id."""
-    return season_correct.where(F.col("id_atleta") == F.lit(player_id).cast("int"))
+def player_career(scouts_raw: DataFrame, clubs: DataFrame, rosters: DataFrame, player_id: int) -> DataFrame:
+    """The season-correct fact rows of one player; empty for an unknown id.
+
+    The id filter is applied to both the scouts and the rosters before any
+    join or deduplication, so only that player's rows are shuffled.
+    """
+    player = F.col("id_atleta") == F.lit(player_id).cast("int")
+    return build_season_correct_fact(scouts_raw, clubs, rosters.where(player)).where(player)
 
 
 def busiest_player(scouts: DataFrame) -> int | None:

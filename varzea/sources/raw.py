@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when the scan yields fewer splits.
+
+    A small export written as one row group is scanned by a single task; the
+    CPU-heavy text parsing that follows then runs on one core. Large inputs
+    already scan in many more splits than cores and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -63,7 +77,7 @@ def read_raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     apply one file's header to every file.
     """
     return RawInputs(
-        scouts=read_table(spark, data_dir, schema.SCOUTS_TABLE),
+        scouts=spread(read_table(spark, data_dir, schema.SCOUTS_TABLE)),
         clubs=read_table(spark, data_dir, schema.CLUBS_TABLE),
         rosters={year: read_table(spark, data_dir, name) for year, name in schema.ROSTER_TABLES.items()},
     )
