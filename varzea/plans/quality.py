@@ -361,3 +361,28 @@ SELECT DISTINCT * FROM (
 WHERE id_clube IS NOT NULL AND ano IS NOT NULL AND rodada IS NOT NULL
   AND NOT (home_score IS NULL AND away_score IS NULL AND pred_home IS NULL AND pred_away IS NULL)
 """
+
+def _required_rows_sql() -> str:
+    rows = [f"('{t}', '{c}')" for t, cols in required_headers().items() for c in cols]
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS r(table_name, column_name)"
+
+
+def _dropped_rows_sql() -> str:
+    rows = [f"('{t}', '{c}')" for t, cols in dropped_headers().items() for c in cols]
+    return "SELECT * FROM (VALUES " + ", ".join(rows) + ") AS d(table_name, column_name)"
+
+
+RAW_HEADER_VALIDATION_SQL = f"""
+WITH r AS ({_required_rows_sql()}),
+present AS (SELECT table_name, column_name FROM information_schema.columns)
+SELECT r.table_name, r.column_name,
+       EXISTS (SELECT 1 FROM present p WHERE p.table_name = r.table_name AND p.column_name = r.column_name) AS present
+FROM r
+"""
+
+UNEXPECTED_RAW_COLUMNS_SQL = f"""
+SELECT table_name, column_name FROM information_schema.columns
+WHERE table_name IN ({', '.join(f"'{t}'" for t in schema.RAW_TABLES)})
+  AND (table_name, column_name) NOT IN (SELECT * FROM ({_required_rows_sql()}))
+  AND (table_name, column_name) NOT IN (SELECT * FROM ({_dropped_rows_sql()}))
+"""
