@@ -28,12 +28,15 @@ def _known_players(rosters: DataFrame) -> DataFrame:
 def position_club_matrix(rosters: DataFrame) -> DataFrame:
     """Distinct rostered players per season and club, one column per position."""
     labels = list(schema.POSITION_BY_CODE.values())
-    base = rosters.where(F.col("id_clube").isNotNull() & F.col("id_atleta").isNotNull())
-    counts = [
-        F.countDistinct(F.when(F.col("posicao") == label, F.col("id_atleta"))).alias(label.lower())
-        for label in labels
-    ]
-    unknown = F.countDistinct(F.when(F.col("posicao").isNull(), F.col("id_atleta"))).alias("unknown")
+    # One distinct pass, then conditional counts: several count-distinct
+    # aggregates would copy every row once per aggregate.
+    base = (
+        rosters.where(F.col("id_clube").isNotNull() & F.col("id_atleta").isNotNull())
+        .select("ano", "id_clube", "posicao", "id_atleta")
+        .distinct()
+    )
+    counts = [F.count(F.when(F.col("posicao") == label, 1)).alias(label.lower()) for label in labels]
+    unknown = F.count(F.when(F.col("posicao").isNull(), 1)).alias("unknown")
     return base.groupBy("ano", "id_clube").agg(*counts, unknown)
 
 
