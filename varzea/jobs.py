@@ -428,3 +428,22 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def club_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs ranked by a random-walk score on the transfer graph."""
     return graphs.transfer_rank(club_transfer_flows(spark, data_dir))
+
+
+# Further reports
+
+
+def club_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club points and goals per round with their last-five-rounds form."""
+    return rounds.club_form_table(_records(spark, data_dir))
+
+
+def player_value_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player price by round with round-to-round and running changes."""
+    return rounds.player_value_trend(_records(spark, data_dir))
+
+
+def round_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, clean and fact rows per season and round, with the rows lost at each join."""
+    raw, clubs, rosters_df = _clean_inputs(spark, data_dir)
+    return quality.round_reconciliation(raw.scouts, clubs, rosters_df, fact.build_fact(raw.scouts, clubs, rosters_df))

@@ -386,3 +386,61 @@ WHERE table_name IN ({', '.join(f"'{t}'" for t in schema.RAW_TABLES)})
   AND (table_name, column_name) NOT IN (SELECT * FROM ({_required_rows_sql()}))
   AND (table_name, column_name) NOT IN (SELECT * FROM ({_dropped_rows_sql()}))
 """
+
+
+def round_reconciliation(scouts_raw: DataFrame, clubs: DataFrame, rosters: DataFrame, fact_df: DataFrame) -> DataFrame:
+    """Where rows go between the raw file and the fact, per season and round (NULLs as groups).
+
+    raw_rows: raw rows; clean_rows: distinct clean rows; without_club: clean rows
+    lost at the club join; without_roster: club-matched clean rows whose player
+    has no roster row in any season; fact_rows: rows of the fact.
+    """
+    from varzea.plans.cleaning import parse_scouts
+
+    keys = ["ano", "rodada"]
+    raw_counts = scouts_raw.select(to_int("ano").alias("ano"), to_int("Rodada").alias("rodada")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("raw_rows")
+    )
+    clean = parse_scouts(scouts_raw).distinct()
+    known_clubs = clubs.where(F.col("id_clube").isNotNull()).select("id_clube").distinct().withColumn("has_club", F.lit(True))
+    known_players = rosters.where(F.col("id_atleta").isNotNull()).select("id_atleta").distinct().withColumn("has_roster", F.lit(True))
+    flagged = equi_join(equi_join(clean.select("ano", "rodada", "id_clube", "id_atleta"), known_clubs, ["id_clube"], "left"), known_players, ["id_atleta"], "left")
+    clean_counts = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.count(F.when(F.col("has_club").isNull(), 1)).alias("without_club"),
+        F.count(F.when(F.col("has_club") & F.col("has_roster").isNull(), 1)).alias("without_roster"),
+    )
+    fact_counts = fact_df.groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"))
+    joined = raw_counts.join(clean_counts, [raw_counts[k].eqNullSafe(clean_counts[k]) for k in keys], "left").select(
+        raw_counts["ano"], raw_counts["rodada"], "raw_rows", "clean_rows", "without_club", "without_roster"
+    )
+    out = joined.join(fact_counts, [joined[k].eqNullSafe(fact_counts[k]) for k in keys], "left").select(
+        joined["ano"], joined["rodada"], "raw_rows", "clean_rows", "without_club", "without_roster",
+        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+    )
+    return out
+
+
+def _round_reconciliation_sql() -> str:
+    from varzea.plans.fact import PLAYER_ROUND_FACT_SQL
+
+    return f"""
+WITH s AS ({CLEAN_SCOUTS_SQL}), c AS ({CLEAN_CLUBS_SQL}), r AS ({CLEAN_ROSTERS_SQL}), f AS ({PLAYER_ROUND_FACT_SQL}),
+raw AS (SELECT {sqltext.int_rule('ano')} AS ano, {sqltext.int_rule('Rodada')} AS rodada, count(*) AS raw_rows
+        FROM scouts_brutos GROUP BY ALL),
+flags AS (SELECT s.ano, s.rodada,
+                 s.id_clube IN (SELECT id_clube FROM c WHERE id_clube IS NOT NULL) AS has_club,
+                 s.id_atleta IN (SELECT id_atleta FROM r WHERE id_atleta IS NOT NULL) AS has_roster
+          FROM s),
+cl AS (SELECT ano, rodada, count(*) AS clean_rows,
+              count(*) FILTER (WHERE NOT coalesce(has_club, false)) AS without_club,
+              count(*) FILTER (WHERE coalesce(has_club, false) AND NOT coalesce(has_roster, false)) AS without_roster
+       FROM flags GROUP BY ALL),
+fc AS (SELECT ano, rodada, count(*) AS fact_rows FROM f GROUP BY ALL)
+SELECT raw.ano, raw.rodada, raw_rows, clean_rows, without_club, without_roster, coalesce(fact_rows, 0) AS fact_rows
+FROM raw LEFT JOIN cl ON raw.ano IS NOT DISTINCT FROM cl.ano AND raw.rodada IS NOT DISTINCT FROM cl.rodada
+         LEFT JOIN fc ON raw.ano IS NOT DISTINCT FROM fc.ano AND raw.rodada IS NOT DISTINCT FROM fc.rodada
+"""
+
+
+ROUND_RECONCILIATION_SQL = _round_reconciliation_sql()

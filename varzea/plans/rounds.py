@@ -410,3 +410,50 @@ SELECT id_clube, ano,
 FROM rr WHERE id_clube IS NOT NULL AND (id_atleta, ano) IN (SELECT id_atleta, ano FROM keepers)
 GROUP BY id_clube, ano
 """
+
+
+def club_form_table(records: DataFrame, window: int = 5) -> DataFrame:
+    """Club points and goals per round with their sums over the club's last ``window`` rounds played."""
+    per_round = club_round_points(records)
+    last = Window.partitionBy("id_clube", "ano").orderBy("rodada").rowsBetween(-(window - 1), 0)
+    return per_round.select(
+        "id_clube",
+        "ano",
+        "rodada",
+        "points",
+        "goals",
+        exact_sum("points", last).alias("form_points"),
+        F.sum("goals").over(last).alias("form_goals"),
+    )
+
+
+def player_value_trend(records: DataFrame) -> DataFrame:
+    """Each player's price by round with the change since the previous round played and the running change."""
+    order = Window.partitionBy("id_atleta", "ano").orderBy("rodada")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    return records.select(
+        "id_atleta",
+        "ano",
+        "rodada",
+        "preco",
+        (F.col("preco").cast("double") - F.lag(F.col("preco").cast("double")).over(order)).alias("price_delta"),
+        exact_sum("preco_variacao", upto).alias("cum_variation"),
+    )
+
+
+CLUB_FORM_TABLE_SQL = f"""
+WITH c AS ({CLUB_ROUND_POINTS_SQL})
+SELECT id_clube, ano, rodada, points, goals,
+       CAST(sum(CAST(points AS DECIMAL(38,10))) OVER w AS DOUBLE) AS form_points,
+       CAST(sum(goals) OVER w AS BIGINT) AS form_goals
+FROM c WINDOW w AS (PARTITION BY id_clube, ano ORDER BY rodada ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+PLAYER_VALUE_TREND_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT id_atleta, ano, rodada, preco,
+       CAST(preco AS DOUBLE) - lag(CAST(preco AS DOUBLE)) OVER (PARTITION BY id_atleta, ano ORDER BY rodada) AS price_delta,
+       CAST(sum(CAST(CAST(preco_variacao AS DOUBLE) AS DECIMAL(38,10)))
+            OVER (PARTITION BY id_atleta, ano ORDER BY rodada ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cum_variation
+FROM rr
+"""
