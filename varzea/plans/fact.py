@@ -40,7 +40,16 @@ def _roster_pairs(rosters: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_fact(scouts_raw: DataFrame, clubs: DataFrame, rosters: DataFrame) -> DataFrame:
     """Player-round fact (29 columns, distinct rows), seasons not matched."""
-    with_club = equi_join(_fact_scouts(scouts_raw), clubs, ["id_clube"])
+    return _join_fact(_fact_scouts(scouts_raw), clubs, rosters)
+
+
+def fact_from_clean(clean_scouts: DataFrame, clubs: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The same fact built from already cleaned scouts (when they are computed anyway)."""
+    return _join_fact(clean_scouts.select(*schema.FACT_SCOUT_COLUMNS).distinct(), clubs, rosters)
+
+
+def _join_fact(scouts: DataFrame, clubs: DataFrame, rosters: DataFrame) -> DataFrame:
+    with_club = equi_join(scouts, clubs, ["id_clube"])
     pairs = _roster_pairs(rosters, ["id_atleta"])
     return equi_join(with_club, pairs, ["id_atleta"]).select(*schema.FACT_COLUMNS)
 
