@@ -14,13 +14,13 @@ from varzea.sources.sinks import current_version
 def test_read_raw_csv_latin1_with_dotted_headers(spark, scratch):
     path = os.path.join(scratch, "times_ids.csv")
     # Made-up club rows in the exporter's encoding and dialect.
-    text = 'id,nome.cartola,nome.cbf\n293,"Atlético, PR",x\n354,Ceará,\n0293,NA,y\n'
+    text = 'id,nome.jogo,nome.cbf\n293,"Atlético, PR",x\n354,Ceará,\n0293,NA,y\n'
     with open(path, "wb") as fh:
         fh.write(text.encode("iso-8859-1"))
     df = read_raw_csv(spark, path)
-    assert df.columns == ["id", "nome.cartola", "nome.cbf"]
+    assert df.columns == ["id", "nome.jogo", "nome.cbf"]
     assert all(isinstance(f.dataType, type(df.schema["id"].dataType)) for f in df.schema.fields)
-    rows = df.select("id", F.col("`nome.cartola`").alias("n"), F.col("`nome.cbf`").alias("c")).collect()
+    rows = df.select("id", F.col("`nome.jogo`").alias("n"), F.col("`nome.cbf`").alias("c")).collect()
     assert [tuple(r) for r in rows] == [("293", "Atlético, PR", "x"), ("354", "Ceará", None), ("0293", "NA", "y")]
 
 
