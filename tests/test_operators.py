@@ -24,15 +24,16 @@ def test_salted_join_equals_plain_join(spark, left, right, how):
     plain = bag(l_df.join(r_df, ["k"], how).collect())
     broadcast = bag(equi_join(l_df, r_df, ["k"], how).collect())
     # No broadcast and every key with more than one row salted.
-    salted = bag(equi_join(l_df, r_df, ["k"], how, max_broadcast_rows=0, rows_per_task=1).collect())
-    assert plain == broadcast == salted
+    salted = bag(equi_join(l_df, r_df, ["k"], how, max_broadcast_rows=0, rows_per_task=1, skew="salt").collect())
+    shuffled = bag(equi_join(l_df, r_df, ["k"], how, max_broadcast_rows=0, skew="runtime").collect())
+    assert plain == broadcast == salted == shuffled
 
 
 def test_salted_join_spreads_a_hot_key(spark):
     # One key holds most rows of the left side.
     left = spark.range(2000).select(F.when(F.col("id") % 10 < 8, 7).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
     right = spark.createDataFrame([(7, "hot"), (7, "hot2"), (3, "cold")], "k long, w string")
-    joined = equi_join(left, right, ["k"], max_broadcast_rows=0, rows_per_task=100)
+    joined = equi_join(left, right, ["k"], max_broadcast_rows=0, rows_per_task=100, skew="salt")
     assert joined.count() == 1600 * 2
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in per_task) < 3200
@@ -90,3 +91,28 @@ def test_rank_by_value_matches_window_rank(spark):
     assert bag(ranked.collect()) == bag(brute.collect())
     top = rank_by_value(df, ["g"], "v", max_rank=2).collect()
     assert sorted({r.v for r in top}) == [5.0, 9.0]
+
+
+def test_runtime_split_marks_the_hot_partition(spark):
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # One key holds most rows of the left side.
+        left = spark.range(20000).select(F.when(F.col("id") % 10 < 8, 7).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+        right = spark.range(20000).select(F.col("id").alias("k"), F.lit("x").alias("w"))
+        joined = equi_join(left, right, ["k"], max_broadcast_rows=0, skew="runtime")
+        assert len(joined.collect()) == 20000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isSkewJoin=true" in plan or "skew=true" in plan
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

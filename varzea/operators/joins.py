@@ -1,10 +1,18 @@
 """Equality joins that hold up under skew.
 
 A join is broadcast only after the small side has been counted and found under
-a row bound. Otherwise both sides shuffle on the key, and keys of the left side
-that hold more rows than one task should handle are salted: their left rows are
-spread over several salt values and the matching right rows are copied to each
-of them. Results are exactly those of the plain join.
+a row bound. Otherwise both sides shuffle on the key and hot keys are split
+over several tasks:
+
+* with adaptive execution's skew-join handling on (Spark's default), Spark
+  splits oversized shuffle partitions at runtime from the map output
+  statistics and repeats the matching rows of the other side, at no extra
+  pass over the data;
+* otherwise keys of the left side that hold more rows than one task should
+  handle are salted explicitly: their left rows are spread over several salt
+  values and the matching right rows are copied to each of them.
+
+Results are exactly those of the plain join.
 """
 
 from __future__ import annotations
@@ -34,19 +42,34 @@ def equi_join(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+    skew: str = "auto",
 ) -> DataFrame:
     """Join ``left`` to ``right`` on equal, non-NULL ``on`` columns.
 
     ``right`` is broadcast when it holds at most ``max_broadcast_rows`` rows,
-    so the large left side is never shuffled; otherwise :func:`salted_join`.
+    so the large left side is never shuffled. Otherwise the join shuffles and
+    hot keys are split: ``skew="runtime"`` leaves it to adaptive execution,
+    ``skew="salt"`` uses :func:`salted_join`, and ``"auto"`` picks the runtime
+    split when the session has it enabled.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"unsupported join type {how!r}")
     if max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
         return left.join(F.broadcast(right), on, how)
+    if skew == "runtime" or (skew == "auto" and runtime_skew_split(left.sparkSession)):
+        return left.join(right, on, how)
     return salted_join(left, right, on, how, rows_per_task=rows_per_task, max_hot_keys=max_hot_keys)
 
 
+def runtime_skew_split(spark) -> bool:
+    """True when adaptive execution will split skewed shuffle-join partitions."""
+    conf = spark.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
