@@ -34,6 +34,16 @@ def clean_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rosters(read_raw_inputs(spark, data_dir).rosters)
 
 
+def sort_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clubs numbered in club id order."""
+    return cleaning.sort_clubs(clean_clubs(spark, data_dir))
+
+
+def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four yearly rosters typed, tagged with their season and combined, repeats kept."""
+    return cleaning.parse_rosters(read_raw_inputs(spark, data_dir).rosters)
+
+
 def curated_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean clubs with the hand-kept club id corrections."""
     return cleaning.curated_clubs(clean_clubs(spark, data_dir))

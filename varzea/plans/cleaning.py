@@ -167,3 +167,20 @@ SELECT DISTINCT {', '.join(schema.SCOUT_COLUMNS)} FROM (
   SELECT *, max({{'m': m, 'd': dd}}) OVER (PARTITION BY id_atleta, ano, rodada) AS newest FROM k)
 WHERE newest.m = m AND newest.d = dd
 """
+
+
+def sort_clubs(clubs: DataFrame) -> DataFrame:
+    """Clean clubs numbered 0..n-1 in club id order (then name; NULLs first), as the hand-kept list is sorted."""
+    from varzea.operators import with_gapless_ordinal
+
+    order = [F.col("id_clube").asc_nulls_first(), F.col("clube").asc_nulls_first()]
+    return with_gapless_ordinal(clubs, "ordinal", order_by=order)
+
+
+SORT_CLUBS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY id_clube ASC NULLS FIRST, clube ASC NULLS FIRST) - 1 AS BIGINT) AS ordinal,
+       clube, id_clube
+FROM ({CLEAN_CLUBS_SQL})
+"""
+
+UNION_SEASONS_SQL = sqltext.roster_union()
