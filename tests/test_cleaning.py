@@ -122,8 +122,10 @@ def test_season_correct_fact_matches_seasons(scouts, raw_clubs, raw_rosters):
     got = bag(built.select("id_atleta", "atleta", "posicao", "ano").collect())
     # Player 10 has a 2014 roster row only as (Zé, Meia); 2018 has no roster; 30 matches 2017.
     assert got == bag([(10, "Zé", "Meia", 2014), (30, None, "Goleiro", 2017), (30, None, "Goleiro", 2017)])
-    over = fact.overcount_rows(fact.build_fact(scouts, clubs, rosters), built)
+    full = fact.build_fact(scouts, clubs, rosters)
+    over = fact.overcount_rows(full, rosters)
     assert over.count() == 8 - 3
+    assert bag(over.collect()) == bag(full.subtract(built).collect())
 
 
 def test_row_count_audit(spark, scouts, raw_clubs, raw_rosters):

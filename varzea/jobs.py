@@ -72,10 +72,7 @@ def season_correct_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_overcount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that exist only because roster seasons are not matched."""
     raw, clubs, rosters = _clean_inputs(spark, data_dir)
-    return fact.overcount_rows(
-        fact.build_fact(raw.scouts, clubs, rosters),
-        fact.build_season_correct_fact(raw.scouts, clubs, rosters),
-    )
+    return fact.overcount_rows(fact.build_fact(raw.scouts, clubs, rosters), rosters)
 
 
 def join_club_name(spark: SparkSession, data_dir: str) -> DataFrame:

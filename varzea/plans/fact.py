@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varzea import schema
-from varzea.operators import equi_join
+from varzea.operators import equi_join, has_at_most
+from varzea.operators.joins import DEFAULT_BROADCAST_ROWS as BROADCAST_ROWS
 from varzea.plans import cleaning
 from varzea.plans.cleaning import CLEAN_CLUBS_SQL, CLEAN_ROSTERS_SQL, CLEAN_SCOUTS_SQL
 
@@ -61,9 +62,35 @@ def build_season_correct_fact(scouts_raw: DataFrame, clubs: DataFrame, rosters:
     return equi_join(with_club, pairs, ["id_atleta", "ano"]).select(*schema.FACT_COLUMNS)
 
 
-def overcount_rows(fact: DataFrame, season_correct: DataFrame) -> DataFrame:
-    """Fact rows that exist only because roster seasons are not matched (each once)."""
-    return fact.subtract(season_correct)
+def overcount_rows(fact_df: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Fact rows that exist only because roster seasons are not matched (each once).
+
+    A fact row is also a season-correct row exactly when the player has a roster
+    row of the scout's season with that position and one with that nickname
+    (NULLs equal). Flagging rows with two joins against those small per-season
+    sets replaces building the second fact and a set difference on all 29
+    columns.
+    """
+    known = rosters.where(F.col("id_atleta").isNotNull())
+    positions = known.select(
+        F.col("id_atleta").alias("__pid"), F.col("ano").alias("__pano"), F.col("posicao").alias("__pos")
+    ).distinct()
+    names = known.select(
+        F.col("id_atleta").alias("__nid"), F.col("ano").alias("__nano"), F.col("atleta").alias("__name")
+    ).distinct()
+    positions = F.broadcast(positions) if has_at_most(positions, BROADCAST_ROWS) else positions
+    names = F.broadcast(names) if has_at_most(names, BROADCAST_ROWS) else names
+    with_position = fact_df.join(
+        positions,
+        (F.col("id_atleta") == F.col("__pid")) & (F.col("ano") == F.col("__pano")) & F.col("posicao").eqNullSafe(F.col("__pos")),
+        "left",
+    )
+    flagged = with_position.join(
+        names,
+        (F.col("id_atleta") == F.col("__nid")) & (F.col("ano") == F.col("__nano")) & F.col("atleta").eqNullSafe(F.col("__name")),
+        "left",
+    )
+    return flagged.where(F.col("__pid").isNull() | F.col("__nid").isNull()).select(*schema.FACT_COLUMNS)
 
 
 def join_club_name(scouts: DataFrame, clubs: DataFrame) -> DataFrame:
