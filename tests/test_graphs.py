@@ -74,3 +74,41 @@ def test_transfer_rank_matches_power_iteration(spark):
     assert sum(s for s, _ in got.values()) == pytest.approx(1.0, abs=1e-9)
     best = max(want, key=want.get)
     assert got[best][1] == 1
+
+
+def test_jobs_on_sample_tables_match_brute_force(spark, small_dir):
+    from varzea import jobs
+    from varzea.functions.names import fold_text
+
+    rosters = [r for r in jobs.clean_rosters(spark, small_dir).collect()]
+    # Nickname variants per (player, folded form).
+    variants = {}
+    for r in rosters:
+        if r.id_atleta is not None and r.atleta is not None:
+            variants.setdefault((r.id_atleta, fold_text(r.atleta)), set()).add(r.atleta)
+    want_variants = {k: sorted(v) for k, v in variants.items() if len(v) >= 2}
+    got_variants = {(r.id_atleta, r.folded): list(r.variants) for r in jobs.name_variant_groups(spark, small_dir).collect()}
+    assert got_variants == want_variants
+    # Identity clusters: ids sharing folded nickname, club and season, transitively.
+    groups = {}
+    for r in rosters:
+        if r.id_atleta is not None and r.atleta is not None and r.id_clube is not None:
+            groups.setdefault((fold_text(r.atleta), r.id_clube, r.ano), set()).add(r.id_atleta)
+    edges = [(min(ids), i) for ids in groups.values() for i in ids if i != min(ids)]
+    labels = _union_find(edges)
+    sizes = {}
+    for node, label in labels.items():
+        sizes[label] = sizes.get(label, 0) + 1
+    want_clusters = {node: (label, sizes[label]) for node, label in labels.items() if sizes[label] >= 2}
+    got_clusters = {r.id_atleta: (r.cluster_id, r.size) for r in jobs.player_identity_clusters(spark, small_dir).collect()}
+    assert got_clusters == want_clusters
+    # Transfer rank against power iteration on the same flows.
+    flows = [(r.from_clube, r.to_clube, r.players) for r in jobs.club_transfer_flows(spark, small_dir).collect()]
+    totals = {}
+    for a, b, w in flows:
+        totals[(a, b)] = totals.get((a, b), 0) + w
+    want = _pagerank([(a, b, w) for (a, b), w in totals.items()]) if totals else {}
+    got = {r.id_clube: r.score for r in jobs.club_transfer_rank(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for club, score in want.items():
+        assert got[club] == pytest.approx(score, abs=1e-9)
