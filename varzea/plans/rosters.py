@@ -7,7 +7,6 @@ distinct values of one player in one season.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
