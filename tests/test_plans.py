@@ -30,3 +30,10 @@ def test_career_lookup_filters_before_the_joins(spark, small_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # The player filter reaches both the scout and the roster scans.
     assert optimized.count("8606") >= 2
+
+
+def test_career_lookup_pushes_id_text_to_the_scan(spark, small_dir):
+    df = jobs.player_career_lookup(spark, small_dir, player_id=8606)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(AtletaID,8606)" in plan
+    assert "StringContains(ID,8606)" in plan

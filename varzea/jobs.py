@@ -403,13 +403,15 @@ def fact_partitioned_write(spark: SparkSession, data_dir: str, output_dir: str |
 def player_career_lookup(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
     """One player's season-correct fact rows (default: the player with the most clean scout rows).
 
-    The player filter is pushed below the joins and the deduplication, so only
-    that player's rows are shuffled.
+    The player filter reaches the scans and sits below the joins and the
+    deduplication, so only that player's rows are shuffled.
     """
-    raw, clubs, rosters_df = _clean_inputs(spark, data_dir)
+    raw = read_raw_inputs(spark, data_dir)
     if player_id is None:
         player_id = serving.busiest_player(cleaning.clean_scouts(raw.scouts))
-    return serving.player_career(raw.scouts, clubs, rosters_df, player_id)
+    if player_id is None:
+        return season_correct_fact(spark, data_dir).limit(0)
+    return serving.player_career(raw, cleaning.clean_clubs(raw.clubs), player_id)
 
 
 def stratified_fact_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varzea import schema
+from varzea.plans import cleaning
 from varzea.plans.fact import SEASON_CORRECT_FACT_SQL, build_season_correct_fact
+from varzea.sources import RawInputs
 from varzea.plans.cleaning import CLEAN_SCOUTS_SQL
 
 
-def player_career(scouts_raw: DataFrame, clubs: DataFrame, rosters: DataFrame, player_id: int) -> DataFrame:
+def id_text_prefilter(column: str, player_id: int):
+    """A filter on raw id text that keeps every text which can parse to ``player_id``.
+
+    Any accepted spelling ('0123', ' 123 ', '+123', '123.0') contains the id's
+    digits, so this keeps all matches; it is a plain substring test that the
+    Parquet scan can evaluate before the text is parsed.
+    """
+    return F.col(column).contains(str(abs(int(player_id))))
+
+
+def player_career(raw: RawInputs, clubs: DataFrame, player_id: int) -> DataFrame:
     """The season-correct fact rows of one player; empty for an unknown id.
 
-    The id filter is applied to both the scouts and the rosters before any
+    Raw scout and roster rows are first narrowed by a substring test on the id
+    text (pushed to the scan), then parsed and filtered exactly, before any
     join or deduplication, so only that player's rows are shuffled.
     """
     player = F.col("id_atleta") == F.lit(player_id).cast("int")
-    return build_season_correct_fact(scouts_raw, clubs, rosters.where(player)).where(player)
+    scouts = raw.scouts.where(id_text_prefilter("AtletaID", player_id))
+    rosters = {
+        year: df.where(id_text_prefilter(schema.ROSTER_ID_HEADER.get(year, "ID"), player_id))
+        for year, df in raw.rosters.items()
+    }
+    player_rosters = cleaning.clean_rosters(rosters).where(player)
+    return build_season_correct_fact(scouts, clubs, player_rosters).where(player)
 
 
 def busiest_player(scouts: DataFrame) -> int | None:
