@@ -456,3 +456,8 @@ def round_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, clean and fact rows per season and round, with the rows lost at each join."""
     raw, clubs, rosters_df = _clean_inputs(spark, data_dir)
     return quality.round_reconciliation(raw.scouts, clubs, rosters_df, fact.build_fact(raw.scouts, clubs, rosters_df))
+
+
+def season_club_position_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal and point totals of the season-correct fact with season, club and position subtotals."""
+    return fact.season_club_position_rollup(season_correct_fact(spark, data_dir))

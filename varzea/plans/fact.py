@@ -200,3 +200,44 @@ SELECT s.ano, CAST(sum(coalesce(k.k, 0) * coalesce(k.k, 0)) AS BIGINT) AS rows
 FROM s JOIN c ON s.id_clube = c.id_clube LEFT JOIN k ON k.id_atleta = s.id_atleta
 GROUP BY s.ano
 """
+
+
+# Grouping levels of the rollup, by grouping id over (ano, id_clube, posicao).
+ROLLUP_LEVELS = {0: "position", 1: "club", 3: "season", 7: "total"}
+
+
+def season_club_position_rollup(season_correct: DataFrame) -> DataFrame:
+    """Rows, goals and points with subtotals by season, club and roster position.
+
+    One ROLLUP aggregation (partially aggregated before its shuffle) gives the
+    (ano, id_clube, posicao), (ano, id_clube), (ano) and grand-total levels;
+    NULL data values stay groups of their own, told apart by the grouping id.
+    """
+    from varzea.functions import exact_sum, to_float
+
+    rolled = season_correct.rollup("ano", "id_clube", "posicao").agg(
+        F.grouping_id("ano", "id_clube", "posicao").alias("__level"),
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("gol"), F.lit(0)).cast("long").alias("goals"),
+        exact_sum(to_float("pontos", "double")).alias("points"),
+    )
+    level = F.when(F.col("__level") == 0, ROLLUP_LEVELS[0])
+    for gid in (1, 3, 7):
+        level = level.when(F.col("__level") == gid, ROLLUP_LEVELS[gid])
+    return rolled.select(level.alias("level"), "ano", "id_clube", "posicao", "rows", "goals", "points")
+
+
+def _rollup_sql() -> str:
+    from varzea.plans import sqltext
+
+    levels = " ".join(f"WHEN {gid} THEN '{name}'" for gid, name in ROLLUP_LEVELS.items())
+    return f"""
+SELECT CASE grouping_id(ano, id_clube, posicao) {levels} END AS level, ano, id_clube, posicao,
+       count(*) AS rows, CAST(coalesce(sum(gol), 0) AS BIGINT) AS goals,
+       CAST(sum(CAST({sqltext.float_rule('pontos', 'DOUBLE')} AS DECIMAL(38,10))) AS DOUBLE) AS points
+FROM ({SEASON_CORRECT_FACT_SQL})
+GROUP BY ROLLUP (ano, id_clube, posicao)
+"""
+
+
+SEASON_CLUB_POSITION_ROLLUP_SQL = _rollup_sql()
