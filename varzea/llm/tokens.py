@@ -14,6 +14,7 @@ here drop white space and never join characters across it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ LEAF_CHARS = 32_768
 # Characters on each side of the first window around a join; longer than any special token.
 WINDOW_CHARS = 64
 # Words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 WHITE = bytes(SPACE if b in b"\t\n\v\f\r" else b for b in range(256))
 WHITE_LOWER = WHITE.translate(LOWER)
@@ -74,7 +75,7 @@ class WordTokenizer:
         self._whole.no_padding()
         self._model = self._whole.model
         self._model._resize_cache(0)
-        self._known: dict[bytes, tuple[int, ...]] = {}
+        self._known: dict[bytes, bytes] = {}  # ids as 32-bit numbers
         size = self._whole.get_vocab_size(with_added_tokens=True)
         self._strings = np.array([self._whole.id_to_token(i) for i in range(size)], object)
 
@@ -88,7 +89,8 @@ class WordTokenizer:
         # Without a decoder, the text is the tokens with spaces between them.
         return " ".join(self._strings[ids].tolist())
 
-    def ids_of_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
+    def ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words one after another, and the number of each word's ids."""
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
@@ -96,29 +98,24 @@ class WordTokenizer:
         for word in words:
             if word not in known:
                 if word.isalpha() and word.islower():
-                    known[word] = tuple([t.id for t in self._model.tokenize(word.decode())])
+                    known[word] = array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
                 else:
                     others.append(word)
         if others:
             encoded = self._whole.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-            known.update(zip(others, (tuple(e.ids) for e in encoded), strict=True))
-        return [known[w] for w in words]
+            known.update(zip(others, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+        ids = [known[w] for w in words]
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and where those of each text begin."""
-        first, codes, word_ids = self.encode_words(texts)
-        counts = np.fromiter(map(len, word_ids), np.int64, len(word_ids))
-        flat = np.fromiter((i for ids in word_ids for i in ids), np.uint32, int(counts.sum()))
-        lengths = counts[codes]
-        tokens = flat[ranges((np.cumsum(counts) - counts)[codes], lengths)]
-        return tokens, np.concatenate([[0], np.cumsum(lengths)])[first]
-
-    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[tuple[int, ...]]]:
-        """Word numbers of all texts, where each text's begin, and the token ids of each word."""
         words = split_words(texts, WHITE_LOWER, _cuts)
-        if any(b"<|" in w for w in words.vocabulary):  # special tokens are told apart by case
+        if b"<|" in b" ".join(words.vocabulary):  # special tokens are told apart by case
             words = split_words(texts, WHITE, _cuts)
-        return words.first, words.codes, self.ids_of_words(words.vocabulary)
+        ids, counts = self.ids_of_words(words.vocabulary)
+        lengths = counts[words.codes]
+        tokens = ids[ranges((np.cumsum(counts) - counts)[words.codes], lengths)]
+        return tokens, np.concatenate([[0], np.cumsum(lengths)])[words.first]
 
 
 @lru_cache(maxsize=2)

@@ -25,7 +25,7 @@ ALPHANUMERIC = bytes(b if b > 127 or chr(b).isalnum() else SPACE for b in LOWER)
 LETTERS = bytes(SPACE if 48 <= b <= 57 else b for b in ALPHANUMERIC)
 
 # Text bytes worked on at once; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,9 @@ def split_words(
     first = np.searchsorted(positions, at)
     if not len(positions):
         return Words(first, np.zeros(0, np.int64), [])
-    lengths = np.add.reduceat(inside, positions, dtype=np.int64)
+    lasts = inside.copy()
+    lasts[:-1] &= ~inside[1:] | starts[1:]
+    lengths = np.flatnonzero(lasts) - positions + 1
     ends = np.concatenate([[0], np.cumsum(lengths)])
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])]
@@ -110,5 +112,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``starts[i], starts[i] + 1, ...`` with ``lengths[i]`` numbers each."""
     ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+    total = int(ends[-1]) if len(ends) else 0
+    kind = np.int32 if total < 1 << 31 and (not len(starts) or starts.max() < 1 << 31) else np.int64
+    return np.repeat((starts - (ends - lengths)).astype(kind), lengths) + np.arange(total, dtype=kind)
 
