@@ -156,12 +156,12 @@ def drop_repeated_paragraphs(docs: DataFrame, similarity: float = near.SIMILARIT
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_cuts"))
     )
-    text = docs.schema.fieldNames().index("text")
+    place, kind = docs.columns.index("text"), to_arrow_type(docs.schema["text"].dataType)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_without(t, c) for t, c in zip(batch["text"].to_pylist(), batch["_cuts"].to_pylist(), strict=True)]
-            yield batch.drop_columns(["_cuts"]).set_column(text, "text", pa.array(texts, to_arrow_type(docs.schema["text"].dataType)))
+            yield batch.drop_columns(["_cuts"]).set_column(place, "text", pa.array(texts, kind))
 
     joined = docs.join(cuts, "doc_id", "left")
     untouched = joined.where(F.col("_cuts").isNull()).select(docs.columns)

@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "toxic", "text")
         .mapInArrow(extract, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, slots array<int>")
-        .groupBy(F.lit(0))
+        .groupBy()
         .applyInPandas(fit, "slot long, weight double")
         .toPandas()
     )
