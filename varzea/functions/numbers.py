@@ -86,13 +86,19 @@ def to_float(c: str | Column, type_name: str = "float") -> Column:
     )
 
 
+# Values outside these bounds, other than 0, do not fit a sum of decimals with 10 fractional digits.
+LARGEST_EXACT = 1e15
+SMALLEST_EXACT = 1e-6
+
+
 def _exact_sum(x: Column, over=None) -> Column:
     def agg(e: Column) -> Column:
         return e.over(over) if over is not None else e
 
-    nonfinite = agg(F.max(F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), 1).otherwise(0)))
+    size = F.abs(x)
+    unfit = F.isnan(x) | (size > F.lit(LARGEST_EXACT)) | ((size < F.lit(SMALLEST_EXACT)) & (size > 0))
     decimal_sum = agg(F.sum(x.try_cast("decimal(38,10)"))).cast("double")
-    return F.when(nonfinite == 1, agg(F.sum(x))).otherwise(decimal_sum)
+    return F.when(agg(F.max(F.when(unfit, 1).otherwise(0))) == 1, agg(F.sum(x))).otherwise(decimal_sum)
 
 
 def exact_sum(c: str | Column, over=None) -> Column:
@@ -100,7 +106,8 @@ def exact_sum(c: str | Column, over=None) -> Column:
 
     Values are summed as decimals with 10 fractional digits and the total is
     returned as a double, so the result is the same on every run and every
-    partitioning. NaN and infinities fall back to the floating-point sum.
+    partitioning. If a value is NaN, infinite, above 1e15 or nearer to 0 than
+    1e-6, the floating-point sum is returned.
     ``over`` makes it a window aggregate.
     """
     return _exact_sum(_col(c).cast("double"), over)

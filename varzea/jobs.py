@@ -320,14 +320,17 @@ def club_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.club_match_scores(read_raw_inputs(spark, data_dir).scouts)
 
 
-def quarantine_scout_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_scout_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clean_dir: str | None = None
+) -> DataFrame:
     """Write unusable raw scout rows, unchanged, to a quarantine table and report them.
 
     The quarantine table (raw columns plus ``reasons``) is written as Parquet
-    to ``output_dir``, by default a new folder under the checkpoint root; the
-    accepted rows are what :func:`varzea.plans.quality.split_scouts` passes on.
+    to ``output_dir``, and the accepted rows are cleaned and written to
+    ``clean_dir``; by default both are new folders under the checkpoint root.
     """
-    _, quarantined = quality.split_scouts(read_raw_inputs(spark, data_dir).scouts)
+    accepted, quarantined = quality.split_scouts(read_raw_inputs(spark, data_dir).scouts)
+    cleaning.clean_scouts(accepted).write.mode("errorifexists").parquet(clean_dir or work_dir(spark, "accepted-scouts"))
     target = output_dir or work_dir(spark, "quarantine")
     quarantined.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("AtletaID", "Rodada", "ano", "reasons")
@@ -421,7 +424,7 @@ def stratified_fact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_players_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct players per club and season."""
-    return sketches.approx_players_by_club(clean_scouts(spark, data_dir))
+    return sketches.approx_players_by_club(cleaning.parse_scouts(read_raw_inputs(spark, data_dir).scouts))
 
 
 def approx_frequent_players(spark: SparkSession, data_dir: str) -> DataFrame:

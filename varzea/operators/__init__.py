@@ -5,21 +5,17 @@ from varzea.operators.lineage import materialize
 from varzea.operators.ordinal import with_gapless_ordinal
 from varzea.operators.ranking import rank_by_value
 from varzea.operators.tables import (
-    drop_columns,
     preview_text,
-    rename_columns,
     row_text,
     union_all_by_name,
 )
 
 __all__ = [
-    "drop_columns",
     "equi_join",
     "has_at_most",
     "materialize",
     "preview_text",
     "rank_by_value",
-    "rename_columns",
     "row_text",
     "salted_join",
     "union_all_by_name",

@@ -56,4 +56,4 @@ def rank_by_value(
 ) -> DataFrame:
     """``df`` rows with non-NULL ``value_col`` plus their ``rank`` and ``dense_rank``."""
     ranks = value_ranks(df, partition_cols, value_col, descending, max_rank)
-    return equi_join(df.where(F.col(value_col).isNotNull()), ranks, [*partition_cols, value_col])
+    return equi_join(df.where(F.col(value_col).isNotNull()), ranks, [*partition_cols, value_col], max_broadcast_rows=0)

@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Drop the listed columns; names that are absent are ignored."""
-    return df.drop(*names)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by mapping; names that are absent are ignored."""
-    return df.withColumnsRenamed(mapping)
-
-
 def union_all_by_name(dfs: list[DataFrame]) -> DataFrame:
     """UNION ALL matching columns by name, never by position."""
     return reduce(DataFrame.unionByName, dfs)

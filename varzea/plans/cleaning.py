@@ -153,7 +153,7 @@ def latest_scout_versions(raw: DataFrame) -> DataFrame:
     newest = dated.groupBy(*keys).agg(F.max(F.struct("__mes", "__dia")).alias("__newest")).select(
         *keys, F.col("__newest.__mes").alias("__mes"), F.col("__newest.__dia").alias("__dia")
     )
-    return equi_join(dated, newest, [*keys, "__mes", "__dia"], "left_semi").select(*schema.SCOUT_COLUMNS).distinct()
+    return equi_join(dated, newest, [*keys, "__mes", "__dia"], "left_semi", max_broadcast_rows=0).select(*schema.SCOUT_COLUMNS).distinct()
 
 
 LATEST_SCOUT_PER_ROUND_SQL = f"""

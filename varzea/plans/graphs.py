@@ -1,9 +1,9 @@
 """Graph jobs over roster data: identity clusters and a transfer-flow ranking.
 
 Both iterate DataFrame steps until a fixed point, cutting lineage with a
-reliable checkpoint every round so a long loop neither grows its plan nor
-loses progress with an executor. Only per-round scalars (how much changed)
-come back to the driver.
+reliable checkpoint every few rounds so a long loop neither grows its plan nor
+loses progress with an executor. Only scalars (how much changed) come back to
+the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from varzea.functions import fold_name
 from varzea.operators import materialize
+from varzea.operators.components import connected_components
+from varzea.operators.ranking import rank_by_value
 
-MAX_ROUNDS = 100
+# Rounds between two checkpoints, after each of which convergence is tested.
 CHECK_EVERY = 5
 
 
@@ -38,34 +40,6 @@ def identity_links(rosters: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) with component = the smallest node id reachable from the node.
-
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps each label to its own label (pointer jumping), which shortens chains
-    quickly. Stops when no label changes.
-    """
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    edges = materialize(edges)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        nearest = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        parents = nearest.select(F.col("node").alias("parent"), F.col("label").alias("grandparent"))
-        jumped = nearest.join(parents, F.col("label") == F.col("parent"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grandparent"), F.col("label"))).alias("label")
-        )
-        updated = materialize(jumped)
-        previous = labels.select("node", F.col("label").alias("before"))
-        changed = updated.join(previous, "node").where(F.col("label") != F.col("before")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def player_identity_clusters(rosters: DataFrame) -> DataFrame:
     """Ids that likely denote one person, grouped transitively; clusters of two or more."""
     components = connected_components(identity_links(rosters))
@@ -114,13 +88,14 @@ def transfer_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e
         new_score = (
             F.lit((1.0 - damping) / n) + F.lit(damping / n) * F.col("lost") + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
         )
-        scores = materialize(
-            scores.withColumn("lost", lost).join(inflow, "id_clube", "left").select(
-                "id_clube", "has_out", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("moved")
-            )
+        scores = scores.withColumn("lost", lost).join(inflow, "id_clube", "left").select(
+            "id_clube", "has_out", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("moved")
         )
-        if step % CHECK_EVERY == 0 and (scores.agg(F.max("moved")).first()[0] or 0.0) < tolerance:
-            break
-    from varzea.operators.ranking import rank_by_value
+        if step % CHECK_EVERY == 0:
+            scores = materialize(scores)
+            if (scores.agg(F.max("moved")).first()[0] or 0.0) < tolerance:
+                break
+    else:
+        raise RuntimeError(f"scores still moved after {max_rounds} rounds")
 
     return rank_by_value(scores.select("id_clube", "score"), [], "score", True).select("id_clube", "score", "rank")

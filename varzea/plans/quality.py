@@ -20,6 +20,7 @@ from varzea.operators import equi_join
 from varzea.plans import sqltext
 from varzea.plans.cleaning import CLEAN_CLUBS_SQL, CLEAN_ROSTERS_SQL, CLEAN_SCOUTS_SQL
 from varzea.sources import RawInputs, header_report
+from varzea.sources.headers import require_headers
 
 # Raw scout columns read with the integer rule, and with the float rule.
 SCOUT_INT_RAW = ["AtletaID", "Rodada", "ClubeID", "ano", *schema.COUNTERS]
@@ -45,7 +46,12 @@ def dropped_headers() -> dict[str, list[str]]:
 
 
 def raw_header_validation(spark: SparkSession, raw: RawInputs) -> DataFrame:
-    """(table, required column, present) for every raw input; reads schemas only."""
+    """(table, required column, present) for every raw input; reads schemas only.
+
+    Raises an error that names the missing headers if there are any.
+    """
+    for name, df in raw.tables().items():
+        require_headers(df, name, required_headers()[name])
     return header_report(spark, raw.tables(), required_headers())
 
 
@@ -70,11 +76,11 @@ def cast_failure_profile(scouts_raw: DataFrame) -> DataFrame:
     def counters(column: str, is_int: bool):
         c = F.col(column)
         ok = to_int(c).isNotNull() if is_int else float_text_ok(c)
-        fractional = F.sum(F.when(int_text_fractional(c), 1).otherwise(0)) if is_int else F.lit(0)
+        fractional = F.count(F.when(int_text_fractional(c), 1)) if is_int else F.lit(0)
         return [
-            F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"{column}__nulls"),
-            F.sum(F.when(F.trim(c) == "NA", 1).otherwise(0)).alias(f"{column}__na"),
-            F.sum(F.when(c.isNotNull() & ~ok, 1).otherwise(0)).alias(f"{column}__failed"),
+            F.count(F.when(c.isNull(), 1)).alias(f"{column}__nulls"),
+            F.count(F.when(F.trim(c) == "NA", 1)).alias(f"{column}__na"),
+            F.count(F.when(c.isNotNull() & ~ok, 1)).alias(f"{column}__failed"),
             fractional.alias(f"{column}__fractional"),
         ]
 
@@ -140,15 +146,18 @@ def unknown_club_scouts(scouts: DataFrame, clubs: DataFrame) -> DataFrame:
 def unknown_player_scouts(scouts: DataFrame, rosters: DataFrame) -> DataFrame:
     """Scout player-seasons whose player has no roster row in any season."""
     known = rosters.where(F.col("id_atleta").isNotNull()).select("id_atleta").distinct()
-    lost = equi_join(scouts.where(F.col("id_atleta").isNotNull()).select("id_atleta", "ano"), known, ["id_atleta"], "left_anti")
-    return lost.groupBy("id_atleta", "ano").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted before the join, so a player with very many rows brings one row for each season.
+    counted = scouts.where(F.col("id_atleta").isNotNull()).groupBy("id_atleta", "ano").agg(F.count(F.lit(1)).alias("rows"))
+    return equi_join(counted, known, ["id_atleta"], "left_anti").select("id_atleta", "ano", "rows")
 
 
 def rostered_without_scouts(scouts: DataFrame, rosters: DataFrame) -> DataFrame:
     """Roster player-seasons with no scout row in the same season."""
-    rostered = rosters.where(F.col("id_atleta").isNotNull()).select("id_atleta", "ano").distinct()
-    scouted = scouts.where(F.col("id_atleta").isNotNull() & F.col("ano").isNotNull()).select("id_atleta", "ano").distinct()
-    return rostered.join(scouted, ["id_atleta", "ano"], "left_anti")
+    # One grouping of both sides reads each table once.
+    rostered = rosters.select("id_atleta", "ano", F.lit(False).alias("scouted"))
+    scouted = scouts.select("id_atleta", "ano", F.lit(True).alias("scouted"))
+    seen = rostered.unionByName(scouted).where(F.col("id_atleta").isNotNull() & F.col("ano").isNotNull())
+    return seen.groupBy("id_atleta", "ano").agg(F.max("scouted").alias("scouted")).where(~F.col("scouted")).drop("scouted")
 
 
 def conflicting_scout_keys(scouts: DataFrame) -> DataFrame:

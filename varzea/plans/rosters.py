@@ -25,17 +25,20 @@ def _known_players(rosters: DataFrame) -> DataFrame:
 
 
 def position_club_matrix(rosters: DataFrame) -> DataFrame:
-    """Distinct rostered players per season and club, one column per position."""
+    """Distinct rostered players per season and club, one column per position.
+
+    A club whose rows all lack a player id has zeros.
+    """
     labels = list(schema.POSITION_BY_CODE.values())
     # One distinct pass, then conditional counts: several count-distinct
     # aggregates would copy every row once per aggregate.
     base = (
-        rosters.where(F.col("id_clube").isNotNull() & F.col("id_atleta").isNotNull())
+        rosters.where(F.col("id_clube").isNotNull())
         .select("ano", "id_clube", "posicao", "id_atleta")
         .distinct()
     )
-    counts = [F.count(F.when(F.col("posicao") == label, 1)).alias(label.lower()) for label in labels]
-    unknown = F.count(F.when(F.col("posicao").isNull(), 1)).alias("unknown")
+    counts = [F.count(F.when(F.col("posicao") == label, F.col("id_atleta"))).alias(label.lower()) for label in labels]
+    unknown = F.count(F.when(F.col("posicao").isNull(), F.col("id_atleta"))).alias("unknown")
     return base.groupBy("ano", "id_clube").agg(*counts, unknown)
 
 
@@ -173,7 +176,7 @@ WITH r AS ({CLEAN_ROSTERS_SQL})
 SELECT ano, id_clube,
        {', '.join(f"count(DISTINCT CASE WHEN posicao = '{label}' THEN id_atleta END) AS {label.lower()}" for label in schema.POSITION_BY_CODE.values())},
        count(DISTINCT CASE WHEN posicao IS NULL THEN id_atleta END) AS unknown
-FROM r WHERE id_clube IS NOT NULL AND id_atleta IS NOT NULL
+FROM r WHERE id_clube IS NOT NULL
 GROUP BY ano, id_clube
 """
 

@@ -78,15 +78,15 @@ def longest_scoring_streak(records: DataFrame) -> DataFrame:
     """Longest run of consecutive rounds with a goal, per player and season (earliest if tied)."""
     scored = records.where(F.col("gol") >= 1).select("id_atleta", "ano", "rodada")
     order = Window.partitionBy("id_atleta", "ano").orderBy("rodada")
-    runs = scored.withColumn("run", F.col("rodada") - F.row_number().over(order))
+    runs = scored.withColumn("run", F.col("rodada").cast("long") - F.row_number().over(order))
     streaks = runs.groupBy("id_atleta", "ano", "run").agg(
         F.count(F.lit(1)).cast("int").alias("length"), F.min("rodada").alias("start_round")
     )
     best = streaks.groupBy("id_atleta", "ano").agg(
-        F.max(F.struct(F.col("length"), (-F.col("start_round")).alias("neg_start"))).alias("best")
+        F.max(F.struct(F.col("length"), (-F.col("start_round").cast("long")).alias("neg_start"))).alias("best")
     )
     return best.select(
-        "id_atleta", "ano", F.col("best.length").alias("length"), (-F.col("best.neg_start")).alias("start_round")
+        "id_atleta", "ano", F.col("best.length").alias("length"), (-F.col("best.neg_start")).cast("int").alias("start_round")
     )
 
 
@@ -166,7 +166,7 @@ def first_last_round(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("played"),
     )
     return span.withColumn(
-        "missed", (F.col("last_round") - F.col("first_round") + 1).cast("long") - F.col("played")
+        "missed", F.col("last_round").cast("long") - F.col("first_round") + 1 - F.col("played")
     )
 
 

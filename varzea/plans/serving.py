@@ -17,9 +17,12 @@ def id_text_prefilter(column: str, player_id: int):
 
     Any accepted spelling ('0123', ' 123 ', '+123', '123.0') contains the id's
     digits, so this keeps all matches; it is a plain substring test that the
-    Parquet scan can evaluate before the text is parsed.
+    Parquet scan can evaluate before the text is parsed. Only 0 can be written
+    without its digit, as in '.5', which reads as 0.
     """
-    return F.col(column).contains(str(abs(int(player_id))))
+    text = F.col(column)
+    digits = text.contains(str(abs(int(player_id))))
+    return digits | text.contains(".") if int(player_id) == 0 else digits
 
 
 def player_career(raw: RawInputs, clubs: DataFrame, player_id: int) -> DataFrame:

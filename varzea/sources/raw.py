@@ -84,9 +84,13 @@ def read_raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
 
 
 def read_csv_inputs(spark: SparkSession, scouts_path: str, clubs_path: str, roster_paths: dict[int, str], **options: str) -> RawInputs:
-    """Read the six raw inputs from the original comma-separated exports."""
-    return RawInputs(
-        scouts=read_raw_csv(spark, scouts_path, **options),
-        clubs=read_raw_csv(spark, clubs_path, **options),
-        rosters={year: read_raw_csv(spark, p, **options) for year, p in roster_paths.items()},
-    )
+    """Read the six raw inputs from the original comma-separated exports.
+
+    Dots in headers become underscores, as in the stored tables.
+    """
+
+    def read(path: str) -> DataFrame:
+        df = read_raw_csv(spark, path, **options)
+        return df.toDF(*[c.replace(".", "_") for c in df.columns])
+
+    return RawInputs(read(scouts_path), read(clubs_path), {year: read(p) for year, p in roster_paths.items()})
