@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varzea.plans import cleaning, exports, fact, graphs, maintenance, quality, reports, rosters, rounds, serving, sketches
+from varzea.plans import cleaning, exports, fact, graphs, maintenance, market, quality, reports, rosters, rounds, serving, sketches
 from varzea.sources.workspace import work_dir
 from varzea.sources import read_raw_inputs
 
@@ -236,6 +236,22 @@ def club_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.club_transfer_flows(rosters.player_club_moves(clean_rosters(spark, data_dir)))
 
 
+def transfer_value_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money spent and received by each club in each season."""
+    return market.transfer_value_by_club(player_club_moves(spark, data_dir), _records(spark, data_dir))
+
+
+def player_round_availability(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Each player's latest status for a round beside whether the player scored.
+
+    The share of scoring players for each status is written as Parquet to
+    ``report_dir``, by default a new folder under the checkpoint root.
+    """
+    found = market.player_round_availability(read_raw_inputs(spark, data_dir).scouts, _records(spark, data_dir))
+    market.status_reliability(found).write.mode("errorifexists").parquet(report_dir or work_dir(spark, "status-reliability"))
+    return found
+
+
 def roster_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players joining, leaving or staying between roster seasons."""
     return rosters.roster_season_diff(clean_rosters(spark, data_dir))
