@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from varzea import schema
+from varzea.operators import preview_text
 from varzea.plans import exports
-from varzea.sources import read_raw_csv
+from varzea.sources import read_raw_csv, sinks
 from varzea.sources.sinks import current_version
 
 
@@ -62,3 +64,27 @@ def test_export_publishes_new_versions(spark, scratch):
     # A version without its success marker (a stopped run) is never read.
     os.makedirs(os.path.join(root, "v-99999999T999999999999Z-stopped"))
     assert current_version(spark, root) == v2
+
+
+def test_a_stopped_run_leaves_all_earlier_datasets_current(spark, scratch, monkeypatch):
+    def datasets(name):
+        return {d: spark.createDataFrame([(name, 1)], schema.CLUB_SCHEMA) for d in ("a", "b")}
+
+    def stop(df, path):
+        if path.endswith("/b"):
+            raise KeyboardInterrupt
+        write(df, path)
+
+    write = sinks.write_delimited
+    sinks.publish_delimited(datasets("old"), scratch)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(sinks, "write_delimited", stop)
+        sinks.publish_delimited(datasets("new"), scratch)
+    assert {sinks.read_delimited(spark, scratch, schema.CLUB_SCHEMA, d).first()[0] for d in ("a", "b")} == {"old"}
+    sinks.publish_delimited(datasets("new"), scratch)
+    assert {sinks.read_delimited(spark, scratch, schema.CLUB_SCHEMA, d).first()[0] for d in ("a", "b")} == {"new"}
+
+
+def test_previews_write_small_and_large_numbers_without_exponents(spark):
+    rows = spark.createDataFrame([(0.0001, "1E5", 1), (25000000.0, None, 2), (5.5, "x", 3)], "x float, t string, n int")
+    assert [r.row_text for r in preview_text(rows, 3, "t").collect()] == ["0.0001;1E5;1", "5.5;x;3", "25000000.0;;2"]

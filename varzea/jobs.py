@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varzea.plans import cleaning, exports, fact, graphs, maintenance, market, quality, reports, rosters, rounds, serving, sketches
+from varzea.plans import cleaning, exports, fact, graphs, maintenance, market, picks, quality, reports, rosters, rounds, serving, sketches
 from varzea.sources.workspace import work_dir
 from varzea.sources import read_raw_inputs
 
@@ -252,6 +252,23 @@ def player_round_availability(spark: SparkSession, data_dir: str, report_dir: st
     return found
 
 
+def next_round_points_forecast(spark: SparkSession, data_dir: str, season: int = 2018, report_dir: str | None = None) -> DataFrame:
+    """Expected points of each player and round of ``season``, from earlier rounds.
+
+    The forecast's error beside that of the overall median is written as Parquet
+    to ``report_dir``, by default a new folder under the checkpoint root.
+    """
+    found, error = picks.next_round_points_forecast(_records(spark, data_dir), season)
+    error.write.mode("errorifexists").parquet(report_dir or work_dir(spark, "forecast-error"))
+    return found
+
+
+def best_lineup_per_round(spark: SparkSession, data_dir: str, budget: float = 100.0) -> DataFrame:
+    """The highest-scoring team that ``budget`` could buy in each round."""
+    clean = clean_scouts(spark, data_dir)
+    return picks.best_lineup_per_round(clean, rounds.round_records(clean), budget)
+
+
 def roster_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players joining, leaving or staying between roster seasons."""
     return rosters.roster_season_diff(clean_rosters(spark, data_dir))
@@ -453,6 +470,11 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.player_identity_clusters(clean_rosters(spark, data_dir))
 
 
+def merged_player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One career per person, whatever ids the person was registered under."""
+    return graphs.merged_player_careers(_records(spark, data_dir), player_identity_clusters(spark, data_dir))
+
+
 def club_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs ranked by a random-walk score on the transfer graph."""
     return graphs.transfer_rank(club_transfer_flows(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,20 @@ def union_all_by_name(dfs: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, dfs)
 
 
-def row_text(columns: list[str], sep: str = ";") -> Column:
-    """The row's values joined by ``sep`` in column order, NULL as an empty field."""
-    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+def row_text(columns: list[str], sep: str = ";", decimals: Collection[str] = ()) -> Column:
+    """The row's values joined by ``sep`` in column order, NULL as an empty field.
+
+    ``decimals`` names the floating-point columns, which are written without exponents.
+    """
+    return F.concat_ws(sep, *[F.coalesce(_plain(F.col(c).cast("string"), c in decimals), F.lit("")) for c in columns])
+
+
+def _plain(text: Column, number: bool) -> Column:
+    """A number's text without an exponent: 1.0E-4 as 0.0001."""
+    if not number:
+        return text
+    digits = F.regexp_replace(F.format_string("%.60f", text.try_cast("double")), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), digits).otherwise(text)
 
 
 def preview_text(df: DataFrame, n: int, table_name: str) -> DataFrame:
@@ -32,5 +44,5 @@ def preview_text(df: DataFrame, n: int, table_name: str) -> DataFrame:
     return top.select(
         F.lit(table_name).alias("table_name"),
         F.row_number().over(Window.orderBy(*w_order)).cast("int").alias("position"),
-        row_text(columns).alias("row_text"),
+        row_text(columns, decimals=[c for c, kind in df.dtypes if kind in ("float", "double")]).alias("row_text"),
     )

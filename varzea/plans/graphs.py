@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varzea.functions import fold_name
+from varzea.functions import exact_sum, fold_name
 from varzea.operators import materialize
 from varzea.operators.components import connected_components
 from varzea.operators.ranking import rank_by_value
@@ -49,6 +49,31 @@ def player_identity_clusters(rosters: DataFrame) -> DataFrame:
     )
 
 
+def merged_player_careers(records: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One career per person, from round records and the clusters of ids that denote one person.
+
+    A round recorded under several ids of a person counts once, with the
+    largest value of each kind, as round records do for versions of one id.
+    """
+    people = clusters.select("id_atleta", F.col("cluster_id").alias("person_id"))
+    person = F.coalesce("person_id", "id_atleta").alias("person_id")
+    rounds = (
+        records.join(people, "id_atleta", "left")
+        .select(person, "id_atleta", "ano", "rodada", "pontos_num", "gol")
+        .groupBy("person_id", "ano", "rodada")
+        .agg(F.max("pontos_num").alias("pontos_num"), F.max("gol").alias("gol"), F.collect_set("id_atleta").alias("ids"))
+    )
+    return rounds.groupBy("person_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("player_ids"),
+        F.min("ano").alias("first_ano"),
+        F.max("ano").alias("last_ano"),
+        F.countDistinct("ano").alias("seasons"),
+        F.count("*").alias("rounds"),
+        exact_sum("pontos_num").alias("points"),
+        F.coalesce(F.sum("gol"), F.lit(0)).alias("gol"),
+    )
+
+
 def transfer_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
     """Random-walk (PageRank) score of clubs on the player-transfer graph.
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which tells readers that its folder is complete."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
