@@ -99,6 +99,21 @@ def test_repeated_paragraphs(frame):
     assert paragraphs.repeated_paragraphs(frame([])).count() == 0
 
 
+def test_repeated_passages_within_and_across_lines(frame):
+    rng = random.Random(6)
+    own = lambda n: " ".join(f"é{rng.randint(0, 10**6)}" for _ in range(n))
+    passage, short = [f"p{rng.randint(0, 900)}" for _ in range(50)], own(30)
+    inside, across = " ".join(passage), "\n".join(" ".join(passage[i : i + 10]) for i in range(0, 50, 10))
+    around = [(own(35), own(45)) for _ in range(4)]
+    rows = [(i, f"{a} {p} {b}") for i, ((a, b), p) in enumerate(zip(around, [inside, across, inside, short], strict=True))]
+    rows += [(4, f"{own(40)} {short} {own(40)}"), (5, "same " * 70)]
+    texts = dict(rows)
+    found = sorted((r.doc_id, r.kept, texts[r.doc_id][r.start : r.start + r.length]) for r in paragraphs.repeated_paragraphs(frame(rows)).collect())
+    assert found == [(0, True, inside), (1, False, across), (2, False, inside)]
+    left = {r.doc_id: r.text for r in paragraphs.drop_repeated_paragraphs(frame(rows)).collect()}
+    assert left == texts | {i: " ".join(around[i]) for i in (1, 2)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(300)]  # few values, so many ties

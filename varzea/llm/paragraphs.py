@@ -1,9 +1,10 @@
 """Removing long passages that repeat across documents.
 
-A paragraph is a line of a text. Paragraphs are described by MinHash values in
+Whole lines are compared for similarity. They are described by MinHash values in
 bands; two that agree on all values of a band may be similar and are joined.
 The exact Jaccard similarity of their word shingles decides, similar ones form
-clusters, and of each cluster the first occurrence stays.
+clusters, and of each cluster the first occurrence stays. What then still
+repeats word for word, within lines or across them, is found by its words.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from varzea.llm import near
+from varzea.llm import near, passages
 from varzea.llm.storage import stored
 from varzea.llm.words import ALPHANUMERIC, mix, split_words, text_slices
 from varzea.operators.components import connected_components
@@ -50,13 +51,19 @@ def _paragraphs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = near.SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """Paragraphs of (doc_id, text) that occur more than once, exactly or nearly.
+    """Passages of (doc_id, text) that occur more than once: lines exactly or nearly, others word for word.
 
     Returns a row for each occurrence: doc_id, ``start`` and ``length`` in
     characters, ``class_id`` and ``kept``. The first occurrence of a class, by
     doc_id and start, is kept. Repeats within one document count too; a row
-    that repeats a doc_id and text does not.
+    that repeats a doc_id and text does not. Passages may overlap.
     """
+    lines = stored(repeated_lines(docs, similarity, min_words), "repeated-lines")
+    return lines.union(passages.shared_passages(docs, lines.where(~F.col("kept")), min_words))
+
+
+def repeated_lines(docs: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """The part of :func:`repeated_paragraphs` that consists of whole lines."""
     id_type = docs.schema["doc_id"].dataType
     bands = band_count(similarity)
 
@@ -174,6 +181,10 @@ def _without(text: str | None, cuts: list[dict]) -> str | None:
         return None
     kept, end = [], 0
     for cut in cuts:
-        kept.append(text[end : cut["start"]])
-        end = cut["start"] + cut["length"] + 1  # with the line's end
+        start, stop = cut["start"], cut["start"] + cut["length"]
+        # A whole line goes with its end, and words within a line with one space.
+        if text[stop : stop + 1] == ("\n" if text[max(start - 1, 0) : start] in ("", "\n") else " "):
+            stop += 1
+        kept.append(text[end:start])
+        end = max(end, stop)
     return "".join([*kept, text[end:]])

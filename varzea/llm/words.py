@@ -98,6 +98,22 @@ def split_words(
     return Words(first, words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist())
 
 
+def word_places(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First character, and the one after the last, of each word that :func:`split_words` finds, within its text."""
+    raw, at = text_bytes(texts)
+    data = np.frombuffer(raw.translate(table), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = data != SPACE
+    border = np.zeros(len(data) + 1, bool)  # a text's end also ends its last word
+    border[at] = True
+    starts = np.flatnonzero(inside & (border[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (border[1:] | ~np.append(inside[1:], False))) + 1
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    before = characters[at[np.searchsorted(at, starts, side="right") - 1]]
+    return characters[starts] - before, characters[ends] - before
+
+
 def hash_words(vocabulary: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every task."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
