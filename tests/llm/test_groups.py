@@ -53,6 +53,12 @@ def test_exact_groups_compare_bytes_within_a_hash(frame):
     assert exact_dedup.exact_groups(frame([])).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(frame):
+    rows = [(None, "alone"), (None, "alone"), (None, "b"), (2, "b"), (1, "c"), (1, "d"), (3, "d")]
+    left = exact_dedup.drop_exact_copies(frame(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=lambda r: r[1]) == [(None, "alone"), (2, "b"), (1, "c"), (1, "d")]
+
+
 def test_similar_texts_equal_brute_force(frame):
     rows = list(enumerate(near_copies()))
     sets = {i: shingles(t) for i, t in rows}

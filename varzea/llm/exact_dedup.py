@@ -39,9 +39,10 @@ def exact_groups(docs: DataFrame, content_hash: Callable[[Column], Column] = F.m
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier doc_id has, and with all its columns.
+    """One row of ``docs`` for each distinct text, that with the smallest doc_id, and with all its columns.
 
-    Repeated rows of one doc_id are reduced to one.
+    Texts are equal as in :func:`exact_groups`. A row without a doc_id stays if no other row has its text.
     """
-    kept = exact_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    content = one_space(F.col("text"))
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")
+    return docs.groupBy(F.md5(content).alias("hash"), F.sha2(content, 256).alias("digest")).agg(first).select("row.*")
