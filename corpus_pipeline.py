@@ -8,6 +8,8 @@ run that loses executors repeats only parts of one stage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from varzea.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a model fitted on the labelled ones finds toxic."""
+    """Drop documents that a model fitted on the labelled ones finds toxic.
+
+    Without any labelled document there is nothing to judge by, and all stay.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text"), labels)
+    if not model.fitted:
+        warnings.warn("no document has a label: none is dropped as toxic", stacklevel=2)
+        return docs
     return toxicity.score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC_FROM).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from varzea.llm import language, licenses, packing, tokens, toxicity
 from varzea.llm.words import ALPHANUMERIC, split_words
 
@@ -118,6 +119,14 @@ def test_toxicity_on_held_out_texts(spark, frame):
     assert {r.score for r in toxicity.score_toxicity(frame(rows[:3]), empty).collect()} == {0.5}
 
 
+def test_no_document_is_toxic_without_labels(spark, frame, scratch):
+    docs = frame([(1, "a b"), (2, None)])
+    for name, labels in (("none", []), ("others", [(7, 1)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        with pytest.warns(UserWarning, match="no document has a label"):
+            assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{name}").count() == 2
+
+
 def test_language_on_held_out_texts(frame):
     # Invented words from syllables that differ between the two languages.
     rng = random.Random(9)

@@ -28,11 +28,12 @@ SAMPLE_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Model:
-    """Weights other than zero by feature slot, and the bias."""
+    """Weights other than zero by feature slot, the bias, and whether there was any example to fit them on."""
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True
 
 
 def features(texts: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     )
     bias = fitted.loc[fitted["slot"] < 0, "weight"].sum()
     rest = fitted[fitted["slot"] >= 0]
-    return Model(rest["slot"].to_numpy(), rest["weight"].to_numpy(), float(bias))
+    return Model(rest["slot"].to_numpy(), rest["weight"].to_numpy(), float(bias), fitted=len(fitted) > 0)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
