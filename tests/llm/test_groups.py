@@ -70,6 +70,20 @@ def test_similar_texts_equal_brute_force(frame):
     assert found == {i: (label[i], len(linked[i])) for i in sets}
 
 
+def test_similar_sets_meet_after_all_splits(frame, monkeypatch):
+    # No group counts as small, as with passages that very many texts share.
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 1)
+    rng = random.Random(9)
+    rows = []
+    for i in range(0, 3000, 2):
+        words = [f"w{rng.randint(0, 10**6)}" for _ in range(94)]
+        changed = [*words[:30], "x", *words[31:60], "y", *words[61:]]  # 80 of 100 five-word sequences are common
+        rows += [(i, " ".join(words)), (i + 1, " ".join(changed))]
+    assert jaccard(shingles(rows[0][1]), shingles(rows[1][1])) == 0.8
+    found = jaccard_join.similar_texts(frame(rows)).where("n_links = 1").count() / len(rows)
+    assert found >= 0.985  # 0.99 is the aim; 1,500 pairs vary by 0.003
+
+
 def test_similar_texts_of_odd_tables(frame):
     assert jaccard_join.similar_texts(frame([])).count() == 0
     rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, None), (2, "x")]

@@ -11,6 +11,7 @@ checked exactly on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,18 +31,28 @@ SMALL_GROUP = 128
 # copies of one text share too many tokens to be split apart.
 MAX_SPLITS = 4
 RECALL = 0.99
-# Chance that two sets of the threshold's similarity still share a group after
-# two splits, when each split leaves them one common token on average.
-FOUND_IN_ONE_RUN = 0.47
+# Common tokens that a split picks on average for two sets of the threshold's
+# similarity. More in later splits, which only large groups need, make up for
+# the pairs that every split loses.
+FIRST_PICKS = 1.0
+LATER_PICKS = 1.5
 # The estimate from MinHash tokens may fall this much below the threshold.
 SLACK = 0.12
 
 
-def _paths(tokens: np.ndarray, parents: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def found_in_one_run(splits: int = MAX_SPLITS) -> float:
+    """Chance that two sets of the threshold's similarity still share a group after this many splits."""
+    chance = 1.0
+    for picks in [LATER_PICKS] * (splits - 1) + [FIRST_PICKS]:  # from the last split to the first
+        chance = 1 - math.exp(-picks * chance)
+    return chance
+
+
+def _paths(tokens: np.ndarray, parents: np.ndarray, similarity: float, picks: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and subgroups: the tokens of each row that its parent group picks."""
     places = np.arange(tokens.shape[1], dtype=np.uint64) << np.uint64(32)
     keys = mix(mix(tokens | places) + parents[:, None])
-    rows, columns = np.nonzero(keys < np.uint64(2**64 / (similarity * tokens.shape[1])))
+    rows, columns = np.nonzero(keys < np.uint64(2**64 * picks / (similarity * tokens.shape[1])))
     return rows, mix(keys[rows, columns] ^ np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
@@ -67,7 +78,7 @@ def similar_texts(docs: DataFrame, similarity: float = near.SIMILARITY, recall:
     included. Texts without words are in a class of their own. Rows that repeat
     a doc_id with another text count as one document.
     """
-    runs = near.runs_for_recall(recall, FOUND_IN_ONE_RUN)
+    runs = near.runs_for_recall(recall, min(map(found_in_one_run, range(1, MAX_SPLITS + 1))))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +132,13 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         for batch in batches:
             tokens = _tokens(batch["tokens"])
             for run in range(runs):
-                rows, paths = _paths(tokens, np.full(len(tokens), run, np.uint64), similarity)
+                rows, paths = _paths(tokens, np.full(len(tokens), run, np.uint64), similarity, FIRST_PICKS)
                 yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(rows)), pa.array(paths)], ["item", "path"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parents = batch["path"].to_numpy().view(np.uint64)
-            rows, paths = _paths(_tokens(batch["tokens"]), parents, similarity)
+            rows, paths = _paths(_tokens(batch["tokens"]), parents, similarity, LATER_PICKS)
             kept = batch.select(["item", "tokens"]).take(pa.array(rows))
             yield kept.append_column("path", pa.array(paths))
 
