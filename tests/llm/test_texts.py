@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,44 @@ def test_license_report(frame):
         assert (rows[i].n_base, rows[i].first_word, rows[i].labels, rows[i].score) == (0, None, "", 0.0)
 
 
+def test_published_license_wording(frame):
+    grant = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as"
+        " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+        " conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
+        " the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n{}"
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,'
+        " BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+    )
+    names = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+        " derived from this software without specific prior written permission.\n"
+    )
+    wording = [
+        ("gpl-2.0", grant.format("General Public", "2")),
+        ("gpl-3.0", grant.format("General Public", "3")),
+        ("lgpl-2.1", grant.format("Lesser General Public", "2.1")),
+        ("lgpl-3.0", grant.format("Lesser General Public", "3")),
+        ("agpl-3.0", grant.format("Affero General Public", "3")),
+        ("apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+        ("bsd-2-clause", bsd.format("")),
+        ("bsd-3-clause", bsd.format(names)),
+        ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+        ("cc-by-sa-3.0", "Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ]
+    files = resources.files("varzea.llm").joinpath("license_texts").iterdir()
+    whole = [(f.name.removesuffix(".txt"), f.read_text("utf-8").replace("http:", "https:")) for f in files]
+    rows = licenses.license_report(frame([(i, t) for i, (_, t) in enumerate(wording + whole)])).collect()
+    labels = {r.doc_id: set(r.labels.split(",")) - set(licenses.PHRASES) for r in rows}
+    assert labels == {i: {label} for i, (label, _) in enumerate(wording + whole)}
+    assert len(whole) == 6 and all(r.score == 1 for r in rows if r.doc_id >= len(wording))
+
+
 def test_toxicity_on_held_out_texts(spark, frame):
     # The words and labels are made up for the test.
     rng = random.Random(8)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,82 @@ TEMPLATES = {
     ],
 }
 
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met [[1]] [[a]] redistributions of source code must retain the above copyright notice this"
+    " list of conditions and the following disclaimer [[2]] [[b]] redistributions in binary form must reproduce the above"
+    " copyright notice this list of conditions and the following disclaimer in the documentation and or other materials"
+    " provided with the distribution"
+)
+_BSD_NAMES = (
+    " [[3]] [[c]] neither the name of {{holder:20}} nor the names of {{owner:10}} contributors may be used to endorse or"
+    " promote products derived from this software without specific prior written permission"
+)
+_BSD_END = (
+    " this software is provided by {{holders:20}} as is and any express or implied warranties including but not limited to"
+    " the implied warranties of merchantability and fitness for a particular purpose are disclaimed [[in no event shall"
+    " {{liable:20}} be liable for any direct indirect incidental special exemplary or consequential damages including but not"
+    " limited to procurement of substitute goods or services loss of use data or profits or business interruption however"
+    " caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise"
+    " arising in any way out of the use of this software even if advised of the possibility of such damage]]"
+)
+
+TEMPLATES["apache-2.0"].append("apache license version 2 0 january 2004")
+TEMPLATES["bsd-2-clause"] = [_BSD_START + _BSD_END]
+TEMPLATES["bsd-3-clause"] = [_BSD_START + _BSD_NAMES + _BSD_END]
+TEMPLATES["mpl-2.0"] = [
+    "subject to the terms of the mozilla public license [[v]] [[version]] 2 0",
+    "licensed under the [[terms of the]] mozilla public license [[v]] [[version]] 2 0",
+    "mozilla public license version 2 0 1 definitions",
+]
+
+# Name, version and date of the licences of the GNU project.
+for _label, _name, _version, _date in [
+    ("gpl-2.0", "general", "2", "june 1991"),
+    ("gpl-3.0", "general", "3", "29 june 2007"),
+    ("lgpl-2.1", "lesser general", "2 1", "february 1999"),
+    ("lgpl-3.0", "lesser general", "3", "29 june 2007"),
+    ("agpl-3.0", "affero general", "3", "19 november 2007"),
+]:
+    _license = f"gnu {_name} public license"
+    _grant = f"the [[terms of the]] {_license} [[as published by the free software foundation]] [[either]] version {_version}"
+    TEMPLATES.setdefault(_label, []).extend(
+        [
+            f"licensed under {_grant}",
+            f"redistribute it and or modify it under {_grant} [[of the license]] [[or at your option any later version]]",
+            f"under the terms of [[the]] version {_version} of the {_license}",
+            f"{_license} version {_version} {_date}",
+        ]
+    )
+
+# Conditions of the Creative Commons licences, by their short and full names.
+for _short, _names in {
+    "by": ["attribution"],
+    "by sa": ["attribution sharealike", "attribution share alike"],
+    "by nd": ["attribution noderivatives", "attribution noderivs"],
+    "by nc": ["attribution noncommercial", "attribution non commercial"],
+    "by nc sa": ["attribution noncommercial sharealike", "attribution non commercial share alike"],
+    "by nc nd": ["attribution noncommercial noderivatives", "attribution noncommercial noderivs"],
+}.items():
+    for _version in ("3 0", "4 0"):
+        TEMPLATES.setdefault(f"cc-{_short.replace(' ', '-')}-{_version.replace(' ', '.')}", []).extend(
+            [
+                f"licensed under [[the]] [[a]] [[creative commons]] cc {_short} {_version}",
+                *(f"creative commons {n} {_version} [[international]] [[unported]] [[public]] [[license]]" for n in _names),
+                *(f"{n} {_version} {place}" for n in _names for place in ("international", "unported")),
+            ]
+        )
+
+
+def full_texts() -> dict[str, list[str]]:
+    """Templates of the long licence texts, from the first line after the title to the end of the terms."""
+    found = {}
+    for file in resources.files("varzea.llm").joinpath("license_texts").iterdir():
+        words = " ".join(re.findall("[a-z0-9]+", file.read_text("utf-8").lower()))
+        found[file.name.removesuffix(".txt")] = [re.sub(r"\bhttps?\b", "[[http]] [[https]]", words)]
+    return found
+
+
 _MARKUP = re.compile(r"(\[\[|\]\]|\{\{[^:}]*:\d+\}\})")
 
 
@@ -174,8 +251,10 @@ def license_report(docs: DataFrame) -> DataFrame:
     notices and licence texts. ``score`` is the share of the text's words that
     the longest accepted wording covers.
     """
+    texts = full_texts()
+    templates = {k: [*TEMPLATES.get(k, []), *texts.get(k, [])] for k in TEMPLATES.keys() | texts.keys()}
     # Labels that both sets use are told apart by a prefix until the end.
-    found = find_licenses(docs, {f"={k}": v for k, v in PHRASES.items()} | TEMPLATES)
+    found = find_licenses(docs, {f"={k}": v for k, v in PHRASES.items()} | templates)
     base = F.transform(
         F.filter("matches", lambda m: m["label"].startswith("=")),
         lambda m: F.struct(m["start"].alias("start"), F.substring(m["label"], 2, 99).alias("label")),
