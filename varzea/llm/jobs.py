@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varzea.llm import exact_dedup, jaccard_join, language, licenses, packing, paragraphs, tokens, topk, toxicity, warc
+from varzea.llm import alignment, exact_dedup, jaccard_join, language, licenses, packing, paragraphs, tokens, topk, toxicity, warc
 from varzea.sources.workspace import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Ends a document in a packed sequence.
 END_ID = 2
 TOXIC_FROM = 0.3
@@ -24,9 +26,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """Path of the word tokenizer, in the folder ``TOKENIZER_DIR`` names unless given."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_file(path: str | None = None, name: str = WORD_TOKENIZER) -> str:
+    """Path of a tokenizer, the word tokenizer by default, in the folder ``TOKENIZER_DIR`` names unless given."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int):
@@ -122,3 +124,14 @@ def _page_id(uri: str):
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product with each twentieth vector."""
     return topk.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the pairs they link are."""
+    paths = tokenizer_file(byte_path, BYTE_TOKENIZER), tokenizer_file(piece_path, PIECE_TOKENIZER)
+    aligned = alignment.align_texts(_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = alignment.link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.withColumn("n_groups", F.col("n_links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
