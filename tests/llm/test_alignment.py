@@ -7,6 +7,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pytest
+from tokenizers import Tokenizer
 
 from varzea.llm import alignment, jobs
 
@@ -22,8 +23,10 @@ def plain_groups(pair, text):
     """Groups of (a ids, b ids) from the encodings of the whole text, or none if a tokenizer does not spell it."""
     if not text:
         return []
-    a, b = pair._a.encode(f" {text}", add_special_tokens=False).ids, pair._b.encode(text)
-    spelt = [[pair._a_bytes[i] for i in a], [pair._b_bytes[i] for i in b]]
+    whole, b = Tokenizer.from_file(jobs.tokenizer_file(name=jobs.BYTE_TOKENIZER)), pair._b.encode(text)
+    whole.encode_special_tokens = True
+    a, alphabet = whole.encode(f" {text}", add_special_tokens=False).ids, alignment.byte_alphabet()
+    spelt = [[bytes(alphabet[c] for c in whole.id_to_token(i)) for i in a], [pair._b_bytes[i] for i in b]]
     if any(b"".join(x) != f" {text}".encode() for x in spelt):
         return []
     a_ends, b_ends = (list(accumulate(map(len, x))) for x in spelt)
@@ -59,8 +62,7 @@ def test_joining_fragments_is_associative(paths):
     pair = alignment.load_pair(*paths)
     text = " ".join(t for t in texts() if t and "▁" not in t and "\x00" not in t)
     parts = list(alignment.parts_of(text, 25))
-    tokens = pair.tokens([p[1] for p in parts], [p[3] for p in parts], [(p[2], p[4]) for p in parts])
-    fragments = [alignment.align(t) for t in tokens]
+    fragments = [alignment.align(pair.tokens(a, b, a_start, b_start)) for _, a, a_start, b, b_start in parts]
     assert any(f.head.a and f.tail and f.tail != alignment.Open() for f in fragments)
     whole = reduce(alignment.join, fragments)
     rng = random.Random(1)

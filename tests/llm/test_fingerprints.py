@@ -16,7 +16,7 @@ def plain_winnow(text, gram, window):
     gram = min(gram, len(letters))
     runs = [np.frombuffer(letters[i : i + gram], np.uint8) for i in range(len(letters) - gram + 1)]
     hashes = [int(fingerprints.rolling_hashes(run, gram)[0]) for run in runs]
-    window = min(window, len(hashes))
+    window = min(window, len(hashes) // 8 + 1)
     chosen = {min(range(i, i + window), key=lambda j: (hashes[j], -j)) for i in range(len(hashes) - window + 1)}
     return [(hashes[j], places[j]) for j in sorted(chosen)]
 

@@ -12,20 +12,21 @@ stretches between such spaces repeat often and are aligned once each.
 
 from __future__ import annotations
 
-import os
+import json
 import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from varzea.llm.storage import stored
 from varzea.llm.words import SPACE, ranges, text_bytes, text_slices
@@ -35,11 +36,12 @@ from varzea.operators import equi_join
 PART_CHARS = 65_536
 # Neighbouring fragments that one task joins.
 JOINED_PARTS = 8
-# Stretches a task remembers before it starts afresh.
-REMEMBERED = 300_000
 # Distinct linked pairs whose counts are sent to every executor, at about 20 bytes each.
 BROADCAST_PAIRS = 2_000_000
 
+# What a byte-level BPE never joins: contractions, and letters, digits, signs and spaces among each other.
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 ALIGNED = "doc_id {kind}, n_a long, n_b long, groups string, links array<long>"
 
 # Places where a token of the byte-level tokenizer surely ends: after a letter, before an ASCII sign or digit.
@@ -141,53 +143,81 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass(frozen=True)
+class Groups:
+    """The groups of several stretches: their text, and the numbers of links and tokens. ``links`` holds all in order."""
+
+    texts: list[str]
+    sizes: np.ndarray
+    links: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+
+
 class TokenPair:
     """Two tokenizers: a byte-level BPE in a tokenizers file, and a SentencePiece model that adds a first space."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._a = Tokenizer.from_file(byte_path)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_file=piece_path)
-        alphabet, pieces = byte_alphabet(), self._b
-        special = {i: t.content.encode() for i, t in self._a.get_added_tokens_decoder().items()}
-        names = map(self._a.id_to_token, range(self._a.get_vocab_size()))
-        self._a_bytes = [special[i] if i in special else bytes(alphabet[c] for c in name) for i, name in enumerate(names)]
-        self._b_bytes = [
-            bytes([int(p[3:-1], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))
-        ]
+        with open(byte_path, encoding="utf-8") as file:
+            found = json.load(file)
+        alphabet, special = byte_alphabet(), {t["content"] for t in found["added_tokens"]}
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in found["model"]["vocab"].items() if t not in special}
+        merges = [ranks[bytes(alphabet[c] for c in "".join(m).replace(" ", ""))] for m in found["model"]["merges"]]
+        if merges != sorted(merges):
+            raise ValueError(f"the tokens of {byte_path} are not numbered in the order of their merges")
+        # Special tokens' strings within a text are ordinary text here.
+        self._a = tiktoken.Encoding("bytes", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self._b = pieces = SentencePieceProcessor(model_file=piece_path)
+        names = list(map(pieces.id_to_piece, range(len(pieces))))
+        self._b_bytes = [bytes([int(p[3:-1], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         # Whether no piece reaches over a space, so that the pieces on either side do not depend on each other.
-        self.cuts = not any(re.search("[^▁]▁", pieces.id_to_piece(i)) for i in range(len(pieces)))
-        self._known: dict[bytes, Closed | None] = {}
+        self.cuts = not any(re.search("[^▁]▁", p) for p in names)
+
+        self._a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._a_sizes[list(ranks.values())] = list(map(len, ranks))
+        self._b_sizes = np.array(list(map(len, self._b_bytes)), np.int64)
+        named = lambda count, ends: np.array([[f"{i}{end}" for i in range(count)] for end in ends], object)
+        self._a_names, self._b_names = named(len(self._a_sizes), ",|"), named(len(names), ",;\n")
+
+    def _pieces(self, texts: list[str]) -> list[list[int] | None]:
+        """The pieces of each text; None where they do not spell it and the space before it."""
+        found, data = self._b.encode(texts, num_threads=1), self._b_bytes
+        return [p if b"".join([data[i] for i in p]) == (f" {t}".encode() if t else b"") else None for p, t in zip(found, texts, strict=True)]
 
-    def tokens(self, a_texts: list[str], b_texts: list[str], starts: list[tuple[int, int]]) -> Iterator[Open | None]:
-        """The tokens of stretches of text that start at the given bytes; None where they do not spell the text.
+    def tokens(self, a_text: str, b_text: str, a_start: int, b_start: int) -> Open | None:
+        """The tokens of stretches of text from the given bytes on; None where they do not spell the text.
 
-        A stretch of the piece tokenizer is given without its first space.
+        The stretch of the piece tokenizer is given without its first space.
         """
-        encoded = self._a.encode_batch(a_texts, add_special_tokens=False)
-        pieces = self._b.encode(b_texts, num_threads=1)
-        for a_text, b_text, own, b, (a_start, b_start) in zip(a_texts, b_texts, encoded, pieces, starts, strict=True):
-            a_parts, b_parts = [self._a_bytes[i] for i in own.ids], [self._b_bytes[i] for i in b]
-            if b"".join(a_parts) == a_text.encode() and b"".join(b_parts) == (f" {b_text}".encode() if b_text else b""):
-                yield Open(own.ids, _ends(a_parts, a_start), b, _ends(b_parts, b_start))
-            else:
-                yield None
-
-    def groups(self, stretches: list[bytes]) -> list[Closed | None]:
-        """The groups of each stretch with a space before it."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = [s for s in stretches if s not in self._known]
-        texts = [s.decode() for s in new]
-        for stretch, tokens in zip(new, self.tokens([f" {t}" for t in texts], texts, [(0, 0)] * len(new)), strict=True):
-            self._known[stretch] = groups_of(tokens and align(tokens))
-        return [self._known[s] for s in stretches]
-
-
-def _ends(parts: list[bytes], start: int) -> list[int]:
-    return (np.cumsum([len(p) for p in parts], dtype=np.int64) + start).tolist()
+        a, (b,) = self._a.encode_ordinary(a_text), self._pieces([b_text])
+        ends = lambda sizes, ids, start: (np.cumsum(sizes[np.array(ids, int)]) + start).tolist()
+        return None if b is None else Open(a, ends(self._a_sizes, a, a_start), b, ends(self._b_sizes, b, b_start))
+
+    def groups(self, stretches: list[bytes]) -> tuple[Groups, np.ndarray]:
+        """The groups of each stretch with a space before it, and whether it is spelt; if not, it has none."""
+        texts = [s.decode() for s in stretches]
+        pieces = self._pieces(texts)
+        spelt = np.array([p is not None for p in pieces], bool)
+        own = [self._a.encode_ordinary(f" {t}") if p is not None else [] for t, p in zip(texts, pieces, strict=True)]
+        pieces = [p or [] for p in pieces]
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (own, pieces))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((own, n_a), (pieces, n_b)))
+        # All stretches one after another: both tokenizers' bytes run in step.
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        last = np.searchsorted(b_ends, a_ends)
+        closes = b_ends[last] == a_ends if len(b) else np.zeros(0, bool)
+        a_last, b_last = np.flatnonzero(closes), last[closes]
+        b_closes = np.zeros(len(b), np.int64)
+        b_closes[b_last] = 1
+        b_closes[(np.cumsum(n_b) - 1)[n_b > 0]] = 2
+        # Within a group, the tokens of a come before those of b.
+        a_place = np.arange(len(a)) + np.append(0, b_last + 1)[np.cumsum(closes) - closes]
+        b_place = np.arange(len(b)) + (a_last + 1)[np.searchsorted(b_last, np.arange(len(b)))]
+        named = np.empty(len(a) + len(b), object)
+        named[a_place], named[b_place] = self._a_names[closes.astype(int), a], self._b_names[b_closes, b]
+        found = iter("".join(named.tolist()).split("\n"))
+        sizes = np.diff(np.searchsorted(a_last, np.concatenate([[0], np.cumsum(n_a)])))
+        return Groups([next(found) if ok else "" for ok in spelt.tolist()], sizes, a[a_last] << 32 | b[b_last], n_a, n_b), spelt
 
 
 @lru_cache(maxsize=1)
@@ -214,7 +244,9 @@ def stretches(texts: pa.Array, cut: bool = True) -> tuple[np.ndarray, np.ndarray
         spaces[1:-1] = (data[1:-1] == SPACE) & before[:-2] & after[2:]
         spaces[at[(at > 0) & (at < len(data))]] = False
         spaces[at[at > 0] - 1] = False
-    starts = np.union1d(at[:-1][np.diff(at) > 0], np.flatnonzero(spaces) + 1)
+    begins = np.append(False, spaces[:-1])
+    begins[at[at < len(data)]] = True
+    starts = np.flatnonzero(begins)
     removed = np.concatenate([[0], np.cumsum(spaces)])
     offsets = np.append(starts - removed[starts], len(data) - removed[-1])
     found = pa.LargeBinaryArray.from_buffers(
@@ -239,27 +271,21 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, part_chars: in
         pair = load_pair(byte_path, piece_path)
         for batch in text_slices(batches, "text"):
             first, codes, vocabulary = stretches(batch["text"], pair.cuts)
-            groups = pair.groups(vocabulary)
-            spelt = np.array([g is not None for g in groups], bool)
-            groups = [g or Closed() for g in groups]
-            texts = np.array([g.text for g in groups], object)[codes].tolist()
-            bad = np.concatenate([[0], np.cumsum(~spelt[codes])])[first]
-            good = np.diff(bad) == 0
+            groups, spelt = pair.groups(vocabulary)
+            texts = np.array(groups.texts, object)[codes].tolist()
+            good = np.diff(np.concatenate([[0], np.cumsum(~spelt[codes])])[first]) == 0
             used = np.repeat(good, np.diff(first))
-            sizes = np.array([len(g.links) for g in groups], np.int64)
-            links = np.array([x for g in groups for x in g.links], np.int64)
-            counts = np.where(used, sizes[codes], 0)
-            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(used, values, 0))])[first])
-            number = lambda name: total(np.array([getattr(g, name) for g in groups], np.int64)[codes])
-            chosen = links[ranges((np.cumsum(sizes) - sizes)[codes], counts)]
+            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(np.where(used, values[codes], 0))])[first])
+            begins = (np.cumsum(groups.sizes) - groups.sizes)[codes]
+            links = groups.links[ranges(begins, np.where(used, groups.sizes[codes], 0))]
             spans = zip(first[:-1].tolist(), first[1:].tolist(), good.tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array(number("n_a")),
-                    pa.array(number("n_b")),
+                    pa.array(total(groups.n_a)),
+                    pa.array(total(groups.n_b)),
                     pa.array([";".join(texts[a:b]) if ok else "" for a, b, ok in spans], pa.string()),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(total(sizes[codes]))]).astype(np.int32), chosen),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(total(groups.sizes))]).astype(np.int32), links),
                 ],
                 ["doc_id", "n_a", "n_b", "groups", "links"],
             )
@@ -291,8 +317,7 @@ def _align_in_parts(long: DataFrame, byte_path: str, piece_path: str, part_chars
     def align_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_pair(byte_path, piece_path)
         for batch in batches:
-            starts = list(zip(batch["a_start"].to_pylist(), batch["b_start"].to_pylist(), strict=True))
-            tokens = pair.tokens(batch["a_text"].to_pylist(), batch["b_text"].to_pylist(), starts)
+            tokens = map(pair.tokens, *(batch[c].to_pylist() for c in ("a_text", "b_text", "a_start", "b_start")))
             fragments = pa.array([pickle.dumps(t and align(t)) for t in tokens], pa.binary())
             yield batch.select(["row", "doc_id", "part"]).append_column("fragment", fragments)
 

@@ -41,6 +41,8 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     """The chosen hashes of a text in order, and the character at which each one's run starts.
 
     A text of fewer letters than a run has one hash, one without any has none.
+    In short texts a window is at most an eighth of the runs, so that several
+    are chosen; smaller windows choose all that larger ones do, and more.
     """
     raw = (text or "").encode()
     letters = np.frombuffer(raw.translate(LOWER, SEPARATORS), np.uint8)
@@ -50,7 +52,7 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     last = np.uint64(0xFFFFFFFF)
     # The smallest key has the smallest hash and, of equal ones, the rightmost place.
     least = hashes << np.uint64(32) | (last - np.arange(len(hashes), dtype=np.uint64))
-    covered, window = 1, min(window, len(hashes))
+    covered, window = 1, min(window, len(hashes) // 8 + 1)
     while covered < window:
         step = min(covered, window - covered)
         least = np.minimum(least[:-step], least[step:])
