@@ -34,6 +34,8 @@ from varzea.operators import equi_join
 
 # Texts of more characters are cut into parts of about this many.
 PART_CHARS = 65_536
+# Text bytes aligned at once: all their distinct stretches are in memory with the tokens of both tokenizers.
+SLICE_BYTES = 4_000_000
 # Neighbouring fragments that one task joins.
 JOINED_PARTS = 8
 # Distinct linked pairs whose counts are sent to every executor, at about 20 bytes each.
@@ -269,7 +271,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, part_chars: in
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_pair(byte_path, piece_path)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             first, codes, vocabulary = stretches(batch["text"], pair.cuts)
             groups, spelt = pair.groups(vocabulary)
             texts = np.array(groups.texts, object)[codes].tolist()
@@ -323,13 +325,12 @@ def _align_in_parts(long: DataFrame, byte_path: str, piece_path: str, part_chars
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = [_joined([pickle.loads(p["fragment"]) for p in parts.as_py()]) for parts in batch["parts"]]
-            fragments = pa.array([pickle.dumps(f) for f in joined], pa.binary())
+            fragments = pa.array([pickle.dumps(_joined(parts)) for parts in batch["parts"]], pa.binary())
             yield batch.drop_columns(["parts"]).append_column("fragment", fragments)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [groups_of(pickle.loads(f)) or Closed() for f in batch["fragment"].to_pylist()]
+            found = [groups_of(_joined(parts)) or Closed() for parts in batch["parts"]]
             columns = [pa.array([g.n_a for g in found]), pa.array([g.n_b for g in found]), pa.array([g.text for g in found])]
             links = pa.array([g.links for g in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, links], ["doc_id", "n_a", "n_b", "groups", "links"])
@@ -340,19 +341,19 @@ def _align_in_parts(long: DataFrame, byte_path: str, piece_path: str, part_chars
     cuts = long.withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, from_arrow_schema(schema))
     fragment = f"row long, doc_id {kind}, part long, fragment binary"
     fragments = cuts.repartition("row", "part").mapInArrow(align_parts, fragment)
+    neighbours = lambda fragments: fragments.groupBy("row", "doc_id", F.floor(F.col("part") / JOINED_PARTS).cast("long").alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("part").alias("number"), "fragment"))).alias("parts")
+    )
     longest = long.agg(F.max(F.length("text"))).first()[0] or 0
     parts = longest // part_chars + 1
-    while parts > 1:
-        fragments = (
-            fragments.groupBy("row", "doc_id", F.floor(F.col("part") / JOINED_PARTS).cast("long").alias("part"))
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("part").alias("number"), "fragment"))).alias("parts"))
-            .mapInArrow(join_parts, fragment)
-        )
+    while parts > JOINED_PARTS:
+        fragments = neighbours(fragments).mapInArrow(join_parts, fragment)
         parts = -(-parts // JOINED_PARTS)
-    return fragments.mapInArrow(finish, ALIGNED.format(kind=kind))
+    return neighbours(fragments).mapInArrow(finish, ALIGNED.format(kind=kind))
 
 
-def _joined(fragments: list[Fragment | None]) -> Fragment | None:
+def _joined(parts: pa.ListScalar) -> Fragment | None:
+    fragments = [pickle.loads(p["fragment"]) for p in parts.as_py()]
     return None if None in fragments else reduce(join, fragments)
 
 
