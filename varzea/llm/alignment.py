@@ -35,7 +35,7 @@ from varzea.operators import equi_join
 # Texts of more characters are cut into parts of about this many.
 PART_CHARS = 65_536
 # Text bytes aligned at once: all their distinct stretches are in memory with the tokens of both tokenizers.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 # Neighbouring fragments that one task joins.
 JOINED_PARTS = 8
 # Distinct linked pairs whose counts are sent to every executor, at about 20 bytes each.
@@ -204,6 +204,7 @@ class TokenPair:
         pieces = [p or [] for p in pieces]
         n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (own, pieces))
         a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((own, n_a), (pieces, n_b)))
+        del own, pieces, texts  # far larger than the arrays
         # All stretches one after another: both tokenizers' bytes run in step.
         a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
         last = np.searchsorted(b_ends, a_ends)
