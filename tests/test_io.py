@@ -10,7 +10,7 @@ from varzea import schema
 from varzea.operators import preview_text
 from varzea.plans import exports
 from varzea.sources import read_raw_csv, sinks
-from varzea.sources.sinks import current_version
+from varzea.sources.sinks import current_export
 
 
 def test_read_raw_csv_latin1_with_dotted_headers(spark, scratch):
@@ -44,26 +44,29 @@ def test_export_round_trip(spark, scratch):
     # An empty string reads back as NULL (documented limit of the text format).
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert bag([tuple(r)[1:] for r in got]) == bag(expected)
-    folder = current_version(spark, root).removeprefix("file:")
+    folder = root
     part = next(os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
     with open(part, encoding="utf-8") as fh:
         header = fh.readline().rstrip("\n")
     assert header == ";id_atleta;atleta;id_clube;id_posicao;ano;posicao"
 
 
-def test_export_publishes_new_versions(spark, scratch):
+def test_an_export_replaces_earlier_content(spark, scratch):
     root = os.path.join(scratch, "times")
     first = spark.createDataFrame([("A", 1)], schema.CLUB_SCHEMA)
     second = spark.createDataFrame([("B", 2), ("C", 3)], schema.CLUB_SCHEMA)
     exports.export_table(first, root)
-    v1 = current_version(spark, root)
     exports.export_table(second, root)
-    v2 = current_version(spark, root)
-    assert v1 != v2
     assert sorted(r.clube for r in exports.read_export(spark, root, schema.CLUB_SCHEMA).collect()) == ["B", "C"]
-    # A version without its success marker (a stopped run) is never read.
-    os.makedirs(os.path.join(root, "v-99999999T999999999999Z-stopped"))
-    assert current_version(spark, root) == v2
+    # Any CSV reader finds one current copy in the folder.
+    assert sorted(r.clube for r in spark.read.csv(root, sep=";", header=True).collect()) == ["B", "C"]
+    # A run stopped while it writes, or between moving the old content away and the new one in.
+    os.makedirs(f"{root}{sinks.STAGED}99999999-stopped")
+    assert current_export(spark, root) == root
+    os.rename(root, f"{root}{sinks.REPLACED}99999999-stopped")
+    assert sorted(r.clube for r in exports.read_export(spark, root, schema.CLUB_SCHEMA).collect()) == ["B", "C"]
+    exports.export_table(first, root)
+    assert [r.clube for r in exports.read_export(spark, root, schema.CLUB_SCHEMA).collect()] == ["A"]
 
 
 def test_a_stopped_run_leaves_all_earlier_datasets_current(spark, scratch, monkeypatch):
@@ -87,4 +90,4 @@ def test_a_stopped_run_leaves_all_earlier_datasets_current(spark, scratch, monke
 
 def test_previews_write_small_and_large_numbers_without_exponents(spark):
     rows = spark.createDataFrame([(0.0001, "1E5", 1), (25000000.0, None, 2), (5.5, "x", 3)], "x float, t string, n int")
-    assert [r.row_text for r in preview_text(rows, 3, "t").collect()] == ["0.0001;1E5;1", "5.5;x;3", "25000000.0;;2"]
+    assert [r.row_text for r in preview_text(rows, 3, "t").collect()] == ["0.0001;1E5;1", "5.5;x;3", "25000000;;2"]

@@ -17,17 +17,18 @@ def union_all_by_name(dfs: list[DataFrame]) -> DataFrame:
 def row_text(columns: list[str], sep: str = ";", decimals: Collection[str] = ()) -> Column:
     """The row's values joined by ``sep`` in column order, NULL as an empty field.
 
-    ``decimals`` names the floating-point columns, which are written without exponents.
+    ``decimals`` names the floating-point columns, which are written in their
+    shortest form: without exponents, and whole numbers without a fraction.
     """
     return F.concat_ws(sep, *[F.coalesce(_plain(F.col(c).cast("string"), c in decimals), F.lit("")) for c in columns])
 
 
 def _plain(text: Column, number: bool) -> Column:
-    """A number's text without an exponent: 1.0E-4 as 0.0001."""
+    """A number's shortest text without an exponent: 1.0E-4 as 0.0001 and 5.0 as 5."""
     if not number:
         return text
     digits = F.regexp_replace(F.format_string("%.60f", text.try_cast("double")), r"(\.\d+?)0+$", "$1")
-    return F.when(text.contains("E"), digits).otherwise(text)
+    return F.regexp_replace(F.when(text.contains("E"), digits).otherwise(text), r"\.0$", "")
 
 
 def preview_text(df: DataFrame, n: int, table_name: str) -> DataFrame:

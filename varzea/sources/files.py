@@ -25,6 +25,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs_path(spark, source)
+    if not fs.rename(p, _fs_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
