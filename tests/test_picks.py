@@ -68,3 +68,18 @@ def test_careers_of_one_person_are_merged(spark):
     clusters = spark.createDataFrame([(1, 1, 2), (2, 1, 2)], "id_atleta int, cluster_id int, size long")
     found = graphs.merged_player_careers(spark.createDataFrame(records, RECORDS + ", gol int"), clusters)
     assert bag(found.collect()) == bag([(1, [1, 2], 2014, 2016, 2, 2, 3.0, 1), (3, [3], 2015, 2015, 1, 1, None, 0)])
+
+
+def test_a_season_is_played_with_known_prices_and_forecasts(spark):
+    full = [position for position, places in TEAM.items() for _ in range(places)]
+    # Made-up players: number 50 is forecast to score most but costs more than the first round's money.
+    players = [(n, p, 5.0, 6.0, 2.0) for n, p in enumerate(full)] + [(50, "Meia", 50.0, None, 90.0), (51, "Meia", float("nan"), 1.0, 99.0)]
+    rows = [(n, 2018, r, position, preco, 1.5, known, forecast) for n, position, known, preco, forecast in players for r in (2, 1)]
+    fields = "id_atleta int, ano int, rodada int, posicao string, preco float, pontos_num double, known_price float, forecast double"
+    table = spark.createDataFrame(rows, fields)
+    played = picks.season_team_backtest(table, table, table, table, budget=100.0).orderBy("rodada").collect()
+    assert [(r.rodada, r.budget, r.price, r.expected, r.points, 50 in r.players) for r in played] == [
+        (1, 100.0, 60.0, 24.0, 18.0, False),
+        (2, 112.0, 105.0, 112.0, 18.0, True),
+    ]
+    assert picks.season_team_backtest(table, table, table, table, budget=59.0).count() == 0

@@ -10,8 +10,10 @@ under the session's shared checkpoint folder unless given an output path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varzea.plans import cleaning, exports, fact, graphs, maintenance, market, picks, quality, reports, rosters, rounds, serving, sketches
+from varzea.operators import materialize
+from varzea.plans import cleaning, exports, fact, form, graphs, maintenance, market, picks, quality, repairs, reports, rosters, rounds, serving, sketches
 from varzea.sources.workspace import work_dir
 from varzea.sources import read_raw_inputs
 
@@ -269,6 +271,62 @@ def best_lineup_per_round(spark: SparkSession, data_dir: str, budget: float = 10
     return picks.best_lineup_per_round(clean, rounds.round_records(clean), budget)
 
 
+def price_known_at_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price a manager could see before each round, later corrections left out."""
+    return market.price_known_at_round(read_raw_inputs(spark, data_dir).scouts)
+
+
+def season_team_backtest(
+    spark: SparkSession, data_dir: str, season: int = 2018, budget: float = 100.0, report_dir: str | None = None
+) -> DataFrame:
+    """A season played with the teams that the forecast picks.
+
+    Each round's points beside those of the best possible team are written as
+    Parquet to ``report_dir``, by default a new folder under the checkpoint root.
+    """
+    clean = clean_scouts(spark, data_dir)
+    records = materialize(rounds.round_records(clean))
+    forecasts, _ = picks.next_round_points_forecast(records, season)
+    found = materialize(picks.season_team_backtest(clean, records, forecasts, price_known_at_round(spark, data_dir), budget))
+    best = picks.best_lineup_per_round(clean, records.where(F.col("ano") == season), budget)
+    beside = best.select("rodada", F.col("points").alias("best_points")).join(found.select("rodada", "points"), "rodada", "left")
+    beside.write.mode("errorifexists").parquet(report_dir or work_dir(spark, "backtest-points"))
+    return found
+
+
+def best_value_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of each season and position whom nobody beats on both price and points."""
+    clean = clean_scouts(spark, data_dir)
+    return market.best_value_players(clean, rounds.round_records(clean))
+
+
+def form_changes(spark: SparkSession, data_dir: str, penalty: float = 100.0) -> DataFrame:
+    """The rounds at which each player's scoring level changed."""
+    return form.form_changes(_records(spark, data_dir), penalty)
+
+
+def points_per_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each statistic earned in each season."""
+    return form.points_per_statistic(_records(spark, data_dir))
+
+
+def repaired_scout_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Players and clubs found for scout rows that lack them.
+
+    All raw scouts with the found ids filled in are written as Parquet to
+    ``output_dir``, by default a new folder under the checkpoint root.
+    """
+    raw = read_raw_inputs(spark, data_dir)
+    found = repairs.with_found_ids(raw.scouts, cleaning.clean_clubs(raw.clubs))
+    repairs.repaired_scouts(found).write.mode("errorifexists").parquet(output_dir or work_dir(spark, "repaired-scouts"))
+    return repairs.repaired_scout_ids(found)
+
+
+def misspelled_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each nickname the more common one that it probably misspells."""
+    return repairs.misspelled_player_names(clean_rosters(spark, data_dir))
+
+
 def roster_season_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players joining, leaving or staying between roster seasons."""
     return rosters.roster_season_diff(clean_rosters(spark, data_dir))

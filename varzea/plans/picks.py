@@ -82,6 +82,46 @@ def best_lineup_per_round(clean_scouts: DataFrame, records: DataFrame, budget: f
     return useful.groupBy("ano", "rodada").applyInPandas(solve, "ano int, rodada int, points double, price double, players array<int>")
 
 
+def season_team_backtest(
+    clean_scouts: DataFrame, records: DataFrame, forecasts: DataFrame, known_prices: DataFrame, budget: float = 100.0
+) -> DataFrame:
+    """Play a season as a manager who picks each round's team by forecast, at the prices known before it.
+
+    The team is the one with the highest sum of forecasts that the money can
+    buy; afterwards it changes by what the picked players' prices did.
+    ``forecasts`` decides the season. As in :func:`best_lineup_per_round`, a
+    round's task holds no more players than there are prices.
+    """
+    positions = clean_scouts.where(F.col("posicao").isin(list(TEAM))).groupBy(*KEYS).agg(F.min("posicao").alias("posicao"))
+    cents = lambda c: F.round(F.round(c, 2).cast("double") * 100).cast("long")
+    places = F.create_map(*[F.lit(x) for pair in TEAM.items() for x in pair])
+    candidates = (
+        forecasts.select(*KEYS, "forecast")
+        .join(known_prices.where(_finite("known_price") & (F.col("known_price") >= 0)).select(*KEYS, cents("known_price").alias("cents")), KEYS)
+        .join(records.select(*KEYS, "preco", "pontos_num"), KEYS)
+        .join(positions, KEYS)
+        .withColumn("gain", F.when(_finite("preco"), cents("preco") - F.col("cents")).otherwise(0))
+        .withColumn("points", F.when(_finite("pontos_num"), F.col("pontos_num")).otherwise(0.0))
+    )
+    best = Window.partitionBy("ano", "rodada", "posicao", "cents").orderBy(F.desc("forecast"), "id_atleta")
+    useful = candidates.withColumn("n", F.row_number().over(best)).where(F.col("n") <= F.element_at(places, F.col("posicao")))
+
+    def play(season: pd.DataFrame) -> pd.DataFrame:
+        money, rows = math.floor(round(budget * 100, 6)), []
+        for rodada, players in season.groupby("rodada"):  # in ascending order
+            offered = players[players["cents"] <= money]
+            team = best_team(offered.assign(pontos_num=offered["forecast"]), money) if money >= 0 else None
+            if team is not None:
+                picked = offered[offered["id_atleta"].isin(team[2])]
+                rows.append((rodada, money / 100, team[1], team[0], math.fsum(picked["points"]), team[2]))
+                money += int(picked["gain"].sum())
+        return pd.DataFrame(rows, columns=["rodada", "budget", "price", "expected", "points", "players"])
+
+    return useful.select("ano", "rodada", "id_atleta", "posicao", "cents", "forecast", "gain", "points").groupBy("ano").applyInPandas(
+        play, "rodada int, budget double, price double, expected double, points double, players array<int>"
+    )
+
+
 def best_team(players: pd.DataFrame, budget: int) -> tuple[float, float, list[int]] | None:
     """(points, price, ids) of the best team of (id_atleta, posicao, cents, pontos_num), or None if there is none.
 
