@@ -97,6 +97,23 @@ def test_groups_of_any_size_meet_in_blocks(spark):
     assert len(met) == 50 * 50
 
 
+def test_a_large_group_of_near_copies_makes_few_links(frame):
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(1200):
+        copy = list(base)
+        copy[rng.randrange(120)] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    found = jaccard_join.similar_texts(frame(rows)).collect()
+    assert {r.class_id for r in found} == {0} and all(r.n_links == 1199 for r in found)
+    # Every member is linked once in its own part of 256, and parts by one link each.
+    own = np.repeat(np.arange(2), 256)
+    src, dst = near.spanning_links(np.ones((512, 512), bool), own)
+    assert (src.tolist(), dst.tolist()) == ([256], [0])
+    assert len(near.spanning_links(np.ones((256, 256), bool), own[:256])[0]) == 255
+
+
 def test_repeated_paragraphs(frame):
     rng = random.Random(3)
     passage = [f"p{rng.randint(0, 900)}" for _ in range(60)]

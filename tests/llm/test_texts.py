@@ -1,5 +1,6 @@
 """Operators that work on one text at a time, against plain Python versions."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -47,6 +48,12 @@ def test_encoding_and_decoding_equal_the_tokenizer(frame, tokenizer_file):
         assert rows[i].token_ids == ids
         assert rows[i].decoded == plain.decode(ids, skip_special_tokens=False)
     assert tokens.encode_texts(frame([]), tokenizer_file).count() == 0
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digests = tokens.round_trip_digests(frame(list(enumerate(texts))), tokenizer_file, leaf_chars=250).collect()
+    assert {tuple(r) for r in digests} == {
+        (i, len(r.token_ids), sha256(" ".join(map(str, r.token_ids))), sha256(r.decoded)) for i, r in rows.items()
+    }
+    assert len(digests) == len(texts) and tokens.round_trip_digests(frame([]), tokenizer_file).count() == 0
 
 
 def test_packing_covers_every_document_without_padding(frame, tokenizer_file):
@@ -155,7 +162,7 @@ def test_toxicity_on_held_out_texts(spark, frame):
     assert sum(right) >= 0.95 * len(right)
     assert scores[-1] == scores[-2] < 0.3
     empty = toxicity.fit_toxicity(frame(rows), known.limit(0))
-    assert {r.score for r in toxicity.score_toxicity(frame(rows[:3]), empty).collect()} == {0.5}
+    assert all(r.score < 1e-9 for r in toxicity.score_toxicity(frame(rows[:3]), empty).collect())
 
 
 def test_no_document_is_toxic_without_labels(spark, frame, scratch):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varzea.llm import near
-from varzea.llm.storage import stored
+from varzea.llm.storage import stored, stored_alone
 from varzea.llm.words import mix, text_slices
 from varzea.operators.components import connected_components
 
@@ -100,8 +100,12 @@ def similar_texts(docs: DataFrame, similarity: float = near.SIMILARITY, recall:
         .agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.min_by("tokens", "doc_id").alias("tokens")),
         "distinct-sets",
     )
-    links = _linked_items(items.select("item", "tokens"), runs, similarity)
-    coarse = connected_components(links).select(F.col("node").alias("item"), F.col("component").alias("coarse"))
+    coarse = stored_alone(
+        lambda: connected_components(_linked_items(items.select("item", "tokens"), runs, similarity)).select(
+            F.col("node").alias("item"), F.col("component").alias("coarse")
+        ),
+        "linked-sets",
+    )
     members = coarse.join(items.select("item", "copies"), "item")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +150,14 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         for batch in batches:
             members = batch["members"].flatten()
             items, tokens = members.field("item"), _tokens(members.field("tokens")).astype(np.uint32)
+            parts = members.field("own").to_numpy()
             ends = batch["members"].offsets.to_numpy() - batch["members"].offsets[0].as_py()
             src, dst = [], []
             for start, end in zip(ends[:-1], ends[1:], strict=True):
-                roots = near.first_of_cluster(_equal_tokens(tokens[start:end]) >= (similarity - SLACK) * TOKENS)
-                linked = np.flatnonzero(roots != np.arange(len(roots)))
+                similar = _equal_tokens(tokens[start:end]) >= (similarity - SLACK) * TOKENS
+                linked, roots = near.spanning_links(similar, parts[start:end])
                 src.append(start + linked)
-                dst.append(start + roots[linked])
+                dst.append(start + roots)
             edges = [items.take(pa.array(np.concatenate(x))) for x in (src, dst)]
             yield pa.RecordBatch.from_arrays(edges, ["src", "dst"])
 
@@ -167,7 +172,7 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         edges.append(
             near.in_blocks(ready.select("path", "item", "tokens"), "path", "item")
             .groupBy("path", "low", "high")
-            .agg(F.collect_list(F.struct("item", "tokens")).alias("members"))
+            .agg(F.collect_list(F.struct("item", "tokens", "own")).alias("members"))
             .select("members")
             .mapInArrow(compare, f"src {id_type}, dst {id_type}")
         )
@@ -185,5 +190,7 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, similarity: float = near.SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class of similar texts, that with the smallest doc_id."""
-    dropped = similar_texts(docs, similarity).where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
+    dropped = stored_alone(
+        lambda: similar_texts(docs, similarity).where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "near-copies"
+    )
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -63,14 +63,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    path = tokenizer_file(tokenizer_path)
-    encoded = tokens.encode_texts(_table(spark, data_dir, "documents"), path)
-    return tokens.decode_tokens(encoded, path).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return tokens.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_path))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -93,6 +93,18 @@ def first_of_cluster(similar: np.ndarray) -> np.ndarray:
         labels = new
 
 
+def spanning_links(similar: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (src, dst) that connect what ``similar`` does, for members of one or two parts of a group.
+
+    Members of one part meet in that part's own block as well. Where there are
+    two parts, only the components within each are therefore linked with each other.
+    """
+    roots = first_of_cluster(similar)
+    own = np.unique(first_of_cluster(similar & (part[:, None] == part))) if part.min() != part.max() else np.arange(len(part))
+    src = own[roots[own] != own]
+    return src, roots[src]
+
+
 def verify_classes(members: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Exact similarity classes within coarse ones.
 
@@ -100,36 +112,55 @@ def verify_classes(members: DataFrame, similarity: float = SIMILARITY) -> tuple[
     distinct text, the number of its copies and its shingle set. Returns
     (item, class_id), class_id being the smallest item, for items with a
     similar one, and (item, links), the copies of the items similar to each.
+    Every block adds one array of links for each of its parts, so that large
+    groups do not make a row for each member and block.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, members in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), batch["items"], strict=True):
+            for coarse, low, high, members in zip(*(batch[c] for c in ("coarse", "low", "high", "items")), strict=True):
                 # By item, as a repeated row brings its item twice.
                 items = [m for _, m in sorted({m["item"]: m for m in members.as_py()}.items())]
                 similar = jaccard_at_least([np.frombuffer(m["shingles"], np.uint64) for m in items], similarity)
-                own = np.array([m["own"] for m in items])
-                if low != high:  # members of one part meet in that part's own block
+                own, names = np.array([m["own"] for m in items]), pa.array([m["item"] for m in items], item_type)
+                src, dst = spanning_links(similar, own)
+                alone = low.as_py() == high.as_py()
+                if not alone:  # members of one part are counted in that part's own block
                     similar &= own[:, None] != own[None]
                 links = similar @ np.array([m["copies"] for m in items], np.int64)
-                roots = first_of_cluster(similar)
-                at = np.flatnonzero(links)
-                columns = [pa.array([items[i]["item"] for i in x], item_type) for x in (at, roots[at])]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(links[at])], ["item", "root", "links"])
-
-    kind = members.schema["item"].dataType.simpleString()
+                rows = [(part, np.flatnonzero(own == part)) for part in np.unique(own)]
+                lists = lambda values: pa.array(values, pa.list_(item_type))
+                edges = [[names.take(pa.array(x)).to_pylist()] + [[]] * (len(rows) - 1) for x in (src, dst)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([coarse.as_py()] * len(rows), batch["coarse"].type),
+                        pa.array([int(part) for part, _ in rows], pa.int32()),
+                        lists([names.take(pa.array(at)).to_pylist() if alone else None for _, at in rows]),
+                        pa.array([links[at] for _, at in rows], pa.list_(pa.int64())),
+                        *map(lists, edges),
+                    ],
+                    ["coarse", "part", "items", "links", "src", "dst"],
+                )
+
+    kinds = [members.schema[c].dataType.simpleString() for c in ("coarse", "item")]
     item_type = to_arrow_type(members.schema["item"].dataType)
     found = materialize(
         in_blocks(members, "coarse", "item")
         .groupBy("coarse", "low", "high")
         .agg(F.collect_list(F.struct("item", "own", "copies", "shingles")).alias("items"))
-        .select("low", "high", "items")
-        .mapInArrow(compare, f"item {kind}, root {kind}, links long")
+        .mapInArrow(compare, "coarse {0}, part int, items array<{1}>, links array<long>, src array<{1}>, dst array<{1}>".format(*kinds))
     )
-    classes = connected_components(found.select(F.col("item").alias("src"), F.col("root").alias("dst")))
-    return classes.select(F.col("node").alias("item"), F.col("component").alias("class_id")), found.groupBy("item").agg(
-        F.sum("links").alias("links")
+    edges = found.select(F.explode(F.arrays_zip("src", "dst")).alias("edge")).select("edge.src", "edge.dst")
+    classes = connected_components(edges)
+    add = lambda total, more: F.zip_with(total, more, lambda a, b: F.coalesce(a, F.lit(0).cast("long")) + b)
+    counts = (
+        found.groupBy("coarse", "part")
+        .agg(F.max("items").alias("item"), F.collect_list("links").alias("all"))
+        .select("item", F.aggregate("all", F.array().cast("array<long>"), add).alias("links"))
+        .select(F.explode(F.arrays_zip("item", "links")).alias("row"))
+        .select("row.item", "row.links")
     )
+    return classes.select(F.col("node").alias("item"), F.col("component").alias("class_id")), counts
 
 
 def jaccard_at_least(sets: list[np.ndarray], similarity: float) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from varzea.llm import near, passages
-from varzea.llm.storage import stored
+from varzea.llm.storage import stored, stored_alone
 from varzea.llm.words import ALPHANUMERIC, mix, split_words, text_slices
 from varzea.operators.components import connected_components
 
@@ -58,7 +58,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = near.SIMILARITY, mi
     doc_id and start, is kept. Repeats within one document count too; a row
     that repeats a doc_id and text does not. Passages may overlap.
     """
-    lines = stored(repeated_lines(docs, similarity, min_words), "repeated-lines")
+    lines = stored_alone(lambda: repeated_lines(docs, similarity, min_words), "repeated-lines")
     return lines.union(passages.shared_passages(docs, lines.where(~F.col("kept")), min_words))
 
 
@@ -157,22 +157,26 @@ def drop_repeated_paragraphs(docs: DataFrame, similarity: float = near.SIMILARIT
 
     All rows and columns stay; only texts that lose a paragraph change.
     """
-    cuts = (
-        repeated_paragraphs(docs, similarity, min_words)
+    column = "_cuts"
+    while column in docs.columns:
+        column += "_"
+    cuts = stored_alone(
+        lambda: repeated_paragraphs(docs, similarity, min_words)
         .where(~F.col("kept"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias(column)),
+        "cuts",
     )
     place, kind = docs.columns.index("text"), to_arrow_type(docs.schema["text"].dataType)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_without(t, c) for t, c in zip(batch["text"].to_pylist(), batch["_cuts"].to_pylist(), strict=True)]
-            yield batch.drop_columns(["_cuts"]).set_column(place, "text", pa.array(texts, kind))
+            texts = [_without(t, c) for t, c in zip(batch["text"].to_pylist(), batch[column].to_pylist(), strict=True)]
+            yield batch.drop_columns([column]).set_column(place, "text", pa.array(texts, kind))
 
     joined = docs.join(cuts, "doc_id", "left")
-    untouched = joined.where(F.col("_cuts").isNull()).select(docs.columns)
-    changed = joined.where(F.col("_cuts").isNotNull()).select(*docs.columns, "_cuts").mapInArrow(cut, docs.schema)
+    untouched = joined.where(F.col(column).isNull()).select(docs.columns)
+    changed = joined.where(F.col(column).isNotNull()).select(*docs.columns, column).mapInArrow(cut, docs.schema)
     return untouched.union(changed)
 
 

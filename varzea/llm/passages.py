@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varzea.llm.storage import stored
+from varzea.llm.storage import stored, stored_alone
 from varzea.llm.words import ALPHANUMERIC, hash_words, mix, split_words, text_slices, word_places
 
 # Neighbouring runs of which one is picked: more make fewer rows, but need longer passages.
@@ -103,14 +103,15 @@ def shared_passages(docs: DataFrame, taken: DataFrame, min_words: int) -> DataFr
     ``kept``. Of each class one passage is kept; every other one is a part of it
     that comes later, by doc_id and start.
     """
-    runs = stored(_picked(docs, min_words), "runs")
-    repeated = runs.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1").select("hash")
     spans = taken.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     overlaps = F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["start"] + s["length"]))
-    free = stored(
-        runs.join(repeated, "hash").distinct().join(spans, "doc_id", "left").where(F.col("spans").isNull() | ~overlaps).drop("spans"),
-        "repeated-runs",
-    )
+
+    def repeated_runs() -> DataFrame:
+        runs = stored(_picked(docs, min_words), "runs")
+        repeated = runs.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1").select("hash")
+        return runs.join(repeated, "hash").distinct().join(spans, "doc_id", "left").where(F.col("spans").isNull() | ~overlaps).drop("spans")
+
+    free = stored_alone(repeated_runs, "repeated-runs")
     apart = lambda place: (place["doc_id"] != F.col("source.doc_id")) | (place["start"] >= F.col("source.end"))
     sources = (
         free.groupBy("hash")

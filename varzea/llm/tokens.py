@@ -13,6 +13,7 @@ here drop white space and never join characters across it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from array import array
 from collections.abc import Iterator
@@ -32,6 +33,9 @@ LEAF_CHARS = 32_768
 WINDOW_CHARS = 64
 # Words whose tokens a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# The same where texts are decoded, too, and the text bytes worked on at once there.
+ROUND_TRIP_WORDS = 200_000
+ROUND_TRIP_BYTES = 4_000_000
 
 WHITE = bytes(SPACE if b in b"\t\n\v\f\r" else b for b in range(256))
 WHITE_LOWER = WHITE.translate(LOWER)
@@ -68,7 +72,8 @@ class WordTokenizer:
     drops white space.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
+        self._remembered = remembered_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._whole = Tokenizer.from_file(path)
         self._whole.no_truncation()
@@ -92,7 +97,7 @@ class WordTokenizer:
     def ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words one after another, and the number of each word's ids."""
         known = self._known
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > self._remembered:
             known.clear()
         others = []
         for word in words:
@@ -119,8 +124,8 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def load_tokenizer(path: str, remembered_words: int = REMEMBERED_WORDS) -> WordTokenizer:
+    return WordTokenizer(path, remembered_words)
 
 
 def _agreed(old: list[int], context: list[int], window: list[int]) -> int | None:
@@ -174,35 +179,80 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CH
     texts have no tokens. Texts of more than ``leaf_chars`` characters are
     encoded as leaves in several tasks.
     """
+    short, leaves = _rows_and_leaves(docs, leaf_chars)
+    encoded = _with_ids(short, tokenizer_path).select("doc_id", "token_ids")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = load_tokenizer(tokenizer_path).encode
+        for doc_id, ids in _joined_leaves(batches, encode):
+            yield pa.RecordBatch.from_arrays([doc_id, pa.array([ids], pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+
+    return encoded.unionByName(_gathered(leaves, tokenizer_path).mapInArrow(join, encoded.schema))
+
+
+def round_trip_digests(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    """Encode and decode each text of (doc_id, text) and keep only digests of both.
+
+    Returns doc_id, ``n_tokens``, ``ids_sha256`` of the ids in decimal with
+    spaces between them, and ``decoded_sha256`` of the text they decode to.
+    Tokens never leave the task that makes them, except those of long texts'
+    leaves. Rows are treated as by :func:`encode_texts`.
+    """
+    short, leaves = _rows_and_leaves(docs, leaf_chars)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+    def digests(tokenizer: WordTokenizer, doc_ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+        sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        columns = [list(map(len, texts)), [sha256(" ".join(map(str, t.tolist()))) for t in texts], [sha256(tokenizer.decode(t)) for t in texts]]
+        kinds = [pa.int64(), pa.string(), pa.string()]
+        return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, columns, kinds)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(tokenizer_path, ROUND_TRIP_WORDS)
+        for batch in text_slices(batches, "text", ROUND_TRIP_BYTES):
+            ids, first = tokenizer.encode_texts(batch["text"])
+            yield digests(tokenizer, batch["doc_id"], np.split(ids, first[1:-1]))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(tokenizer_path, ROUND_TRIP_WORDS)
+        for doc_id, ids in _joined_leaves(batches, tokenizer.encode):
+            yield digests(tokenizer, doc_id, [np.array(ids, np.int64)])
+
+    return short.mapInArrow(whole, schema).union(_gathered(leaves, tokenizer_path, ROUND_TRIP_WORDS).mapInArrow(join, schema))
+
+
+def _rows_and_leaves(docs: DataFrame, leaf_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with short texts, and the others' texts in leaves."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    short = _with_ids(rows.where(F.length("text") <= leaf_chars), tokenizer_path).select("doc_id", "token_ids")
     leaves = (
         rows.where(F.length("text") > leaf_chars)
         .withColumn("row", F.monotonically_increasing_id())
         .select("doc_id", "row", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_chars}}}"), F.lit(0))).alias("leaf", "text"))
         .repartition("row", "leaf")
     )
-    gathered = (
-        _with_ids(leaves, tokenizer_path)
+    return rows.where(F.length("text") <= leaf_chars), leaves
+
+
+def _gathered(leaves: DataFrame, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
+    """The encoded leaves of each text in order."""
+    return (
+        _with_ids(leaves, tokenizer_path, remembered_words)
         .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "token_ids"))).alias("leaves"))
     )
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer_path).encode
-        for batch in batches:
-            for i in range(len(batch)):
-                one = batch.slice(i, 1)
-                parts = [(leaf["text"], leaf["token_ids"]) for leaf in one["leaves"][0].as_py()]
-                ids = pa.array([encode_in_tree(parts, encode)], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([one["doc_id"], ids], ["doc_id", "token_ids"])
 
-    return short.unionByName(gathered.mapInArrow(join, short.schema))
+def _joined_leaves(batches: Iterator[pa.RecordBatch], encode) -> Iterator[tuple[pa.Array, list[int]]]:
+    """The id and the whole encoding of each text of :func:`_gathered`."""
+    for batch in batches:
+        for i in range(len(batch)):
+            one = batch.slice(i, 1)
+            yield one["doc_id"], encode_in_tree([(leaf["text"], leaf["token_ids"]) for leaf in one["leaves"][0].as_py()], encode)
 
 
-def _with_ids(texts: DataFrame, tokenizer_path: str) -> DataFrame:
+def _with_ids(texts: DataFrame, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path, remembered_words)
         for batch in text_slices(batches, "text"):
             ids, first = tokenizer.encode_texts(batch["text"])
             yield batch.append_column("token_ids", pa.ListArray.from_arrays(first.astype(np.int32), ids.view(np.int32)))

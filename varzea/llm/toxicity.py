@@ -96,7 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     At most ``sample_rows`` labelled texts are used, those whose ids have the
     smallest hashes. Rows with a NULL id, label or text are left out. Without
-    any example, every text scores one half.
+    any example, every text scores 0.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         .applyInPandas(fit, "slot long, weight double")
         .toPandas()
     )
-    bias = fitted.loc[fitted["slot"] < 0, "weight"].sum()
+    bias = fitted.loc[fitted["slot"] < 0, "weight"].sum() if len(fitted) else -np.inf
     rest = fitted[fitted["slot"] >= 0]
     return Model(rest["slot"].to_numpy(), rest["weight"].to_numpy(), float(bias), fitted=len(fitted) > 0)
 
