@@ -27,7 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     if not model.fitted:
         warnings.warn("no document has a label: none is dropped as toxic", stacklevel=2)
         return docs
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC_FROM).select(docs.columns)
+    # The documents may have a score of their own.
+    own = [f"own_{i}" for i in range(len(docs.columns))]
+    renamed = docs.toDF(*["text" if c == "text" else name for c, name in zip(docs.columns, own, strict=True)])
+    return toxicity.score_toxicity(renamed, model).where(F.col("score") < jobs.TOXIC_FROM).drop("score").toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

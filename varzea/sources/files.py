@@ -31,6 +31,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
