@@ -30,6 +30,9 @@ SMALL_GROUP = 128
 # Splits after which a group is compared in blocks whatever its size: near
 # copies of one text share too many tokens to be split apart.
 MAX_SPLITS = 4
+# A subgroup that keeps this share of its group consists of sets too similar to
+# be split apart. It is compared at once.
+KEPT_SHARE = 0.5
 RECALL = 0.99
 # Common tokens that a split picks on average for two sets of the threshold's
 # similarity. More in later splits, which only large groups need, make up for
@@ -143,8 +146,8 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         for batch in batches:
             parents = batch["path"].to_numpy().view(np.uint64)
             rows, paths = _paths(_tokens(batch["tokens"]), parents, similarity, LATER_PICKS)
-            kept = batch.select(["item", "tokens"]).take(pa.array(rows))
-            yield kept.append_column("path", pa.array(paths))
+            kept = batch.select(["item", "tokens", "members"]).take(pa.array(rows))
+            yield kept.rename_columns(["item", "tokens", "parent"]).append_column("path", pa.array(paths))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,8 +166,8 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
 
     paths = stored(items.mapInArrow(start, f"item {id_type}, path long"), "paths")
     shared = paths.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
-    groups = paths.join(shared, "path").join(items, "item")
-    small, edges = F.col("members") <= SMALL_GROUP, []
+    groups = paths.join(shared, "path").join(items, "item").withColumn("parent", F.lit(1 << 62))
+    small, edges = (F.col("members") <= SMALL_GROUP) | (F.col("members") >= KEPT_SHARE * F.col("parent")), []
     for splits in range(1, MAX_SPLITS + 1):
         groups = stored(groups, f"groups-{splits}")
         last = splits == MAX_SPLITS or groups.where(~small).isEmpty()
@@ -178,7 +181,9 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         )
         if last:
             break
-        children = groups.where(~small).select("item", "tokens", "path").mapInArrow(split, f"item {id_type}, tokens binary, path long")
+        children = groups.where(~small).select("item", "tokens", "path", "members").mapInArrow(
+            split, f"item {id_type}, tokens binary, parent long, path long"
+        )
         children = stored(children, f"paths-{splits}")
         sizes = children.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
         groups = children.join(sizes, "path")
