@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from varzea import schema
-from varzea.operators import equi_join, with_gapless_ordinal
+from varzea.operators import equi_join, row_hashes, with_gapless_ordinal
 from varzea.operators.ordinal import partitions_for
 from varzea.operators.ranking import rank_by_value
 from varzea.plans import fact
@@ -121,3 +121,9 @@ def test_runtime_split_marks_the_hot_partition(spark):
 
 def test_partitions_of_a_sorted_table_follow_its_rows():
     assert [partitions_for(rows, 8) for rows in (0, 10, 5_000, 10**6, 10**10)] == [1, 1, 5, 8, 20_000]
+
+
+def test_row_hashes_tell_nulls_and_places_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None), (None, None), ("", "")]
+    hashed = spark.createDataFrame(rows, "x string, y string").select(*row_hashes(["x", "y"])).collect()
+    assert len(set(hashed)) == len(set(rows)) and hashed[0] == hashed[4]

@@ -6,6 +6,7 @@ from varzea.operators.ordinal import with_gapless_ordinal
 from varzea.operators.ranking import rank_by_value
 from varzea.operators.tables import (
     preview_text,
+    row_hashes,
     row_text,
     union_all_by_name,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "materialize",
     "preview_text",
     "rank_by_value",
+    "row_hashes",
     "row_text",
     "salted_join",
     "union_all_by_name",
