@@ -97,6 +97,15 @@ def test_groups_of_any_size_meet_in_blocks(spark):
     assert len(met) == 50 * 50
 
 
+def test_linked_members_of_a_group_meet_only_the_others(spark):
+    members = spark.range(2000).select(F.lit("g").alias("group"), F.col("id").alias("item"), (F.col("id") >= 20).alias("linked"))
+    blocks = near.in_blocks(members, "group", "item", block=8, linked="linked")
+    met = {(a, b) for r in blocks.groupBy("low", "high").agg(F.collect_list("item").alias("items")).collect() for a in r["items"] for b in r["items"]}
+    assert {(a, b) for a in range(20) for b in range(2000)} <= met
+    assert blocks.where("linked").count() == 3 * 1980  # one row for each part of the others, not for each of all 250
+    assert near.in_blocks(members.where("linked"), "group", "item", block=8, linked="linked").isEmpty()
+
+
 def test_a_large_group_of_near_copies_makes_few_links(frame):
     rng = random.Random(7)
     base = [f"w{i}" for i in range(120)]

@@ -4,7 +4,10 @@ Every set is represented by a fixed number of MinHash tokens. Starting from one
 group that holds all sets, a set goes into a subgroup for each of its tokens
 that a hash function of the group picks; two similar sets share many tokens, so
 they are likely to meet again. Groups are split in this way until they are
-small and then compared member by member. Several runs with other hash
+small and then compared member by member. Groups that stay large are mostly
+near copies of one text. Two texts similar to a third share more than other
+texts do, so members that share this much with the group's first one are linked
+to it, and only the others are compared with all. Several runs with other hash
 functions bring the recall to its target. What these comparisons link is then
 checked exactly on the full sets.
 """
@@ -164,6 +167,13 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
             edges = [items.take(pa.array(np.concatenate(x))) for x in (src, dst)]
             yield pa.RecordBatch.from_arrays(edges, ["src", "dst"])
 
+    def link_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = (_tokens(batch["tokens"]) == _tokens(batch["first_tokens"])).sum(axis=1)
+            linked = pa.array(common >= (2 * similarity - 1 - SLACK) * TOKENS)
+            columns = [batch[c] for c in ("path", "item", "tokens")]
+            yield pa.RecordBatch.from_arrays([*columns, linked, batch["first"]], ["path", "item", "tokens", "linked", "first"])
+
     paths = stored(items.mapInArrow(start, f"item {id_type}, path long"), "paths")
     shared = paths.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
     groups = paths.join(shared, "path").join(items, "item").withColumn("parent", F.lit(1 << 62))
@@ -172,8 +182,18 @@ def _linked_items(items: DataFrame, runs: int, similarity: float) -> DataFrame:
         groups = stored(groups, f"groups-{splits}")
         last = splits == MAX_SPLITS or groups.where(~small).isEmpty()
         ready = groups if last else groups.where(small)
+        one_block = ready.where(F.col("members") <= near.BLOCK).select("path", "item", "tokens", F.lit(False).alias("linked"))
+        large = ready.where(F.col("members") > near.BLOCK).select("path", "item", "tokens")
+        first = large.groupBy("path").agg(F.min(F.struct("item", "tokens")).alias("first"))
+        fields = f"path long, item {id_type}, tokens binary, linked boolean, first {id_type}"
+        large = stored(
+            large.join(first, "path").select("path", "item", "tokens", "first.*").toDF("path", "item", "tokens", "first", "first_tokens")
+            .mapInArrow(link_to_first, fields),
+            f"large-groups-{splits}",
+        )
+        edges.append(large.where("linked AND item != first").select(F.col("item").alias("src"), F.col("first").alias("dst")).distinct())
         edges.append(
-            near.in_blocks(ready.select("path", "item", "tokens"), "path", "item")
+            near.in_blocks(one_block.union(large.drop("first")), "path", "item", linked="linked")
             .groupBy("path", "low", "high")
             .agg(F.collect_list(F.struct("item", "tokens", "own")).alias("members"))
             .select("members")

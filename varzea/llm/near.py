@@ -62,22 +62,27 @@ def minhashes(sets: list[np.ndarray], count: int) -> np.ndarray:
     return out
 
 
-def in_blocks(members: DataFrame, group: str, item: str, block: int = BLOCK) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, item: str, block: int = BLOCK, linked: str | None = None) -> DataFrame:
     """Add ``low`` and ``high`` so that every two members of a group meet in one (group, low, high).
 
     A group of n members is dealt into n / block parts, and every pair of parts
-    is a block of its own. No task holds more than about two parts.
+    is a block of its own. No task holds more than about two parts. Members
+    for which the column ``linked`` is true are known to be connected with each
+    other. They have parts of their own, which meet only those of the others.
     """
-    parts = F.ceil(F.col("members") / F.lit(block)).cast("int")
-    sizes = members.groupBy(group).agg(F.count("*").alias("members"))
-    own = F.pmod(F.xxhash64(item, F.lit(11)), F.col("parts")).cast("int")
+    known = F.col(linked) if linked else F.lit(False)
+    parts = lambda which: F.ceil(F.count_if(which) / F.lit(block)).cast("int")
+    sizes = members.groupBy(group).agg(F.count("*").alias("members"), parts(~known).alias("open"), parts(known).alias("closed"))
+    hashed = F.xxhash64(item, F.lit(11))
+    own = F.when(known, F.col("open") + F.pmod(hashed, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(hashed, F.greatest("open", F.lit(1))))
+    last = F.when(known, F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
     return (
-        members.join(sizes.where("members > 1").select(group, parts.alias("parts")), group)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.join(sizes.where("members > 1 AND open > 0").select(group, "open", "closed"), group)
+        .withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
-        .drop("parts", "other")
+        .drop("open", "closed", "other")
     )
 
 
