@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from importlib import resources
 
 import numpy as np
@@ -189,3 +189,40 @@ def test_language_on_held_out_texts(frame):
     assert far.first().lang_pred == "und"
     probabilities = np.exp(models["aa"].log_probabilities(models["aa"].grams[-1]))
     assert ((probabilities > 0) & (probabilities <= 1)).all()
+
+
+def test_rare_ngrams_count_in_full(frame, monkeypatch):
+    # Invented words; with the larger share, most of their n-grams are rare.
+    rng = random.Random(3)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklabcd"}
+    rows = [(i, " ".join("".join(rng.choices(letters[x], k=5)) for _ in range(12)), x) for i in range(40) for x in letters]
+    rows += [(50, None, "aa"), (51, "12 …", None), rows[0]]
+    docs = frame(rows, "doc_id long, text string, lang string")
+    found = []
+    for share in (0.0, 0.002, 1.0):
+        monkeypatch.setattr(language, "COMMON_SHARE", share)
+        models = language.fit_languages(docs)
+        assert (models.common is None) == (share == 0)
+        for limit in (None, 1.0):
+            predicted = language.predict_language(docs, models, limit).collect()
+            found.append(sorted((r.doc_id, r.lang or "", r.lang_pred, round(r.score, 9)) for r in predicted))
+    assert len(found[0]) == len(rows) and found[0] == found[2] == found[4] and found[1] == found[3] == found[5]
+    assert len({x[2] for x in found[0]}) == 4 and found[0] != found[1]
+
+
+def test_probabilities_equal_a_plain_model(frame):
+    words = ["abab", "abc", "cab", "bca", "é"]
+    models = language.fit_languages(frame([(1, " ".join(words), "aa")], "doc_id long, text string, lang string"))
+    uses = Counter(f"   {w} "[i : i + 4] for w in words for i in range(len(w) + 1))
+
+    def probability(gram, level):
+        if not gram:
+            return 1 / (len({g[-1] for g in uses}) + 1)
+        after = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+        shorter = probability(gram[1:], Counter(g[1:] for g in level))
+        total = sum(after.values())
+        return (max(level[gram] - 0.75, 0) + 0.75 * len(after) * shorter) / total if total else shorter
+
+    for gram in [*uses, "abca", "zzzz", "abz "]:
+        number = sum((0 if c == " " else ord(c)) << 16 * i for i, c in enumerate(reversed(gram)))
+        assert np.isclose(np.exp(models["aa"].log_probabilities(np.array([number], np.uint64)))[0], probability(gram, uses))
