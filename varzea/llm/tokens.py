@@ -32,10 +32,7 @@ LEAF_CHARS = 32_768
 # Characters on each side of the first window around a join; longer than any special token.
 WINDOW_CHARS = 64
 # Words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-# The same where texts are decoded, too, and the text bytes worked on at once there.
-ROUND_TRIP_WORDS = 200_000
-ROUND_TRIP_BYTES = 4_000_000
+REMEMBERED_WORDS = 200_000
 
 WHITE = bytes(SPACE if b in b"\t\n\v\f\r" else b for b in range(256))
 WHITE_LOWER = WHITE.translate(LOWER)
@@ -72,8 +69,7 @@ class WordTokenizer:
     drops white space.
     """
 
-    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
-        self._remembered = remembered_words
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._whole = Tokenizer.from_file(path)
         self._whole.no_truncation()
@@ -97,7 +93,7 @@ class WordTokenizer:
     def ids_of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words one after another, and the number of each word's ids."""
         known = self._known
-        if len(known) > self._remembered:
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
         others = []
         for word in words:
@@ -124,8 +120,8 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str, remembered_words: int = REMEMBERED_WORDS) -> WordTokenizer:
-    return WordTokenizer(path, remembered_words)
+def load_tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def _agreed(old: list[int], context: list[int], window: list[int]) -> int | None:
@@ -208,17 +204,17 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, leaf_chars: int = L
         return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, columns, kinds)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path, ROUND_TRIP_WORDS)
-        for batch in text_slices(batches, "text", ROUND_TRIP_BYTES):
+        tokenizer = load_tokenizer(tokenizer_path)
+        for batch in text_slices(batches, "text"):
             ids, first = tokenizer.encode_texts(batch["text"])
             yield digests(tokenizer, batch["doc_id"], np.split(ids, first[1:-1]))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path, ROUND_TRIP_WORDS)
+        tokenizer = load_tokenizer(tokenizer_path)
         for doc_id, ids in _joined_leaves(batches, tokenizer.encode):
             yield digests(tokenizer, doc_id, [np.array(ids, np.int64)])
 
-    return short.mapInArrow(whole, schema).union(_gathered(leaves, tokenizer_path, ROUND_TRIP_WORDS).mapInArrow(join, schema))
+    return short.mapInArrow(whole, schema).union(_gathered(leaves, tokenizer_path).mapInArrow(join, schema))
 
 
 def _rows_and_leaves(docs: DataFrame, leaf_chars: int) -> tuple[DataFrame, DataFrame]:
@@ -233,10 +229,10 @@ def _rows_and_leaves(docs: DataFrame, leaf_chars: int) -> tuple[DataFrame, DataF
     return rows.where(F.length("text") <= leaf_chars), leaves
 
 
-def _gathered(leaves: DataFrame, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
+def _gathered(leaves: DataFrame, tokenizer_path: str) -> DataFrame:
     """The encoded leaves of each text in order."""
     return (
-        _with_ids(leaves, tokenizer_path, remembered_words)
+        _with_ids(leaves, tokenizer_path)
         .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "token_ids"))).alias("leaves"))
     )
@@ -250,9 +246,9 @@ def _joined_leaves(batches: Iterator[pa.RecordBatch], encode) -> Iterator[tuple[
             yield one["doc_id"], encode_in_tree([(leaf["text"], leaf["token_ids"]) for leaf in one["leaves"][0].as_py()], encode)
 
 
-def _with_ids(texts: DataFrame, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
+def _with_ids(texts: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path, remembered_words)
+        tokenizer = load_tokenizer(tokenizer_path)
         for batch in text_slices(batches, "text"):
             ids, first = tokenizer.encode_texts(batch["text"])
             yield batch.append_column("token_ids", pa.ListArray.from_arrays(first.astype(np.int32), ids.view(np.int32)))
