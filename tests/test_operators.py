@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from varzea import schema
-from varzea.operators import equi_join, row_hashes, with_gapless_ordinal
+from varzea.operators import equi_join, mark_possible_matches, row_hashes, with_gapless_ordinal
 from varzea.operators.ordinal import partitions_for
 from varzea.operators.ranking import rank_by_value
 from varzea.plans import fact
@@ -127,3 +127,15 @@ def test_row_hashes_tell_nulls_and_places_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None), (None, None), ("", "")]
     hashed = spark.createDataFrame(rows, "x string, y string").select(*row_hashes(["x", "y"])).collect()
     assert len(set(hashed)) == len(set(rows)) and hashed[0] == hashed[4]
+
+
+def test_possible_matches_miss_no_key_and_shuffle_no_row(spark):
+    keys = spark.createDataFrame([(i, None) for i in range(0, 3000, 30)] + [(None, "x")], "k int, w string")
+    rows = spark.createDataFrame([(i, None, i) for i in range(3000)] + [(None, "x", -1), (None, None, -2)], "k int, w string, v int")
+    marked = mark_possible_matches(rows, keys, ["k", "w"], "maybe", bits=64_000)
+    assert marked.columns == ["k", "w", "v", "maybe"]
+    found = {r.v: r.maybe for r in marked.collect()}
+    assert len(found) == 3002 and all(found[v] for v in (-1, *range(0, 3000, 30)))
+    assert sum(found.values()) < 130
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

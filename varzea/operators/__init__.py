@@ -1,6 +1,6 @@
 """Generic table operators: joins, ranking, ordinals, deduplication and previews."""
 
-from varzea.operators.joins import equi_join, has_at_most, salted_join
+from varzea.operators.joins import equi_join, has_at_most, mark_possible_matches, salted_join
 from varzea.operators.lineage import materialize
 from varzea.operators.ordinal import with_gapless_ordinal
 from varzea.operators.ranking import rank_by_value
@@ -14,6 +14,7 @@ from varzea.operators.tables import (
 __all__ = [
     "equi_join",
     "has_at_most",
+    "mark_possible_matches",
     "materialize",
     "preview_text",
     "rank_by_value",
