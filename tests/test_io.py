@@ -9,7 +9,7 @@ from tests.helpers import bag
 from varzea import schema
 from varzea.operators import preview_text
 from varzea.plans import exports
-from varzea.sources import read_raw_csv, sinks
+from varzea.sources import raw, read_raw_csv, sinks
 from varzea.sources.sinks import current_export
 
 
@@ -91,3 +91,10 @@ def test_a_stopped_run_leaves_all_earlier_datasets_current(spark, scratch, monke
 def test_previews_write_small_and_large_numbers_without_exponents(spark):
     rows = spark.createDataFrame([(0.0001, "1E5", 1), (25000000.0, None, 2), (5.5, "x", 3)], "x float, t string, n int")
     assert [r.row_text for r in preview_text(rows, 3, "t").collect()] == ["0.0001;1E5;1", "5.5;x;3", "25000000;;2"]
+
+
+def test_a_large_table_in_few_splits_is_spread_over_more_tasks(spark):
+    rows = spark.range(100).coalesce(1)
+    assert raw.spread(rows, 4).rdd.getNumPartitions() == 4
+    assert raw.spread(rows, 4, stored_bytes=20 * raw.BYTES_PER_TASK).rdd.getNumPartitions() == 20
+    assert raw.spread(rows, 1, stored_bytes=20 * raw.BYTES_PER_TASK).rdd.getNumPartitions() == 1
